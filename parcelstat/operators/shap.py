@@ -145,3 +145,33 @@ def shap_long(df: DataFrame, model: TreeEnsemble, keep_cols: Sequence[str],
 
     cols = list(dict.fromkeys(keep_cols + features))
     return df.select(*cols).mapInPandas(explain, out_schema)
+
+
+def feature_position(features: Sequence[str], col: str = "feature"):
+    """1-based position of a feature name in the fixed feature order."""
+    from pyspark.sql import functions as F
+
+    return F.array_position(F.array(*[F.lit(f) for f in features]), F.col(col)).cast("int")
+
+
+def shap_summary(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature: mean |SHAP|, mean SHAP, value-attribution correlation and rank.
+
+    Rank 1 is the largest mean |SHAP|; ties go to the earlier feature.  The
+    ranking window sees one row per feature only.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    agg = rows.groupBy("feature").agg(
+        F.avg(F.abs("shap_value")).alias("mean_abs_shap"),
+        F.avg("shap_value").alias("mean_shap"),
+        F.corr("feature_value", "shap_value").alias("corr_value_shap"),
+    )
+    ranked = agg.withColumn("position", feature_position(features))
+    order = Window.orderBy(F.desc("mean_abs_shap"), F.asc("position"))
+    corr = F.when(~F.isnan("corr_value_shap"), F.col("corr_value_shap"))
+    return ranked.select(
+        "feature", "mean_abs_shap", "mean_shap", corr.alias("corr_value_shap"),
+        F.row_number().over(order).cast("int").alias("rank"),
+    )

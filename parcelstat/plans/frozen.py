@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelstat.functions.dates import month_start
 from parcelstat.operators import curves
-from parcelstat.operators.shap import shap_long
+from parcelstat.operators.shap import feature_position, shap_long, shap_summary
 from parcelstat.operators.split import TRAIN, VALIDATION, hash_split, ordered_split
 from parcelstat.plans import common
 from parcelstat.plans.common import AsOf
@@ -103,24 +103,12 @@ def shap_values_frozen(spark: SparkSession, data_dir: str, as_of: AsOf = None) -
 
 
 def _feature_position() -> F.Column:
-    return F.array_position(F.array(*[F.lit(f) for f in FEATURES]), F.col("feature")).cast("int")
+    return feature_position(FEATURES)
 
 
 def shap_summary_frozen(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Features ranked by mean |SHAP|, with mean SHAP and value-attribution correlation."""
-    agg = _shap_rows(spark, data_dir, as_of).groupBy("feature").agg(
-        F.avg(F.abs("shap_value")).alias("mean_abs_shap"),
-        F.avg("shap_value").alias("mean_shap"),
-        F.corr("feature_value", "shap_value").alias("corr_value_shap"),
-    )
-    # Nine rows: ranking them in one window is bounded by the feature count.
-    ranked = agg.withColumn("position", _feature_position())
-    order = Window.orderBy(F.desc("mean_abs_shap"), F.asc("position"))
-    corr = F.when(~F.isnan("corr_value_shap"), F.col("corr_value_shap"))
-    return ranked.select(
-        "feature", "mean_abs_shap", "mean_shap", corr.alias("corr_value_shap"),
-        F.row_number().over(order).cast("int").alias("rank"),
-    )
+    return shap_summary(_shap_rows(spark, data_dir, as_of), FEATURES)
 
 
 def shap_top_feature_per_order(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
