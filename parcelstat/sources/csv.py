@@ -22,6 +22,9 @@ from parcelstat.sources.tables import SchemaMismatchError
 
 BOM = "﻿"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# On import, an empty unquoted field is first mapped to this marker and then
+# to NULL, so that a quoted empty field can stay an empty string.
+_NULL_MARK = "\u0001"
 
 _COMMON = {
     "header": "true",
@@ -73,7 +76,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
         spark.read.options(**_COMMON)
         .option("multiLine", "true" if multi_line else "false")
         .option("inferSchema", "false")
-        .option("nullValue", "")
+        .option("nullValue", _NULL_MARK)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
