@@ -5,11 +5,15 @@ each a JSON number or a string holding a number, finite, with
 ``is_delayed`` and ``items_count`` whole (1.0 passes, 1.5 does not).  Extra
 fields and key order do not matter; there is no range check.  Every problem
 becomes one text in an ``errors`` array, empty exactly when the body is valid.
+
+The checks run in stages (parse once, extract the nine raw texts, then test
+them).  Each stage is its own projection, and Spark keeps projections apart
+when merging them would repeat a costly expression such as the JSON parse.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstat.schemas import FEATURES, WHOLE_FEATURES
@@ -19,48 +23,56 @@ _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # Spellings of non-finite values a lenient JSON writer may emit.
 _NON_FINITE = ["nan", "+nan", "-nan", "infinity", "+infinity", "-infinity", "inf", "+inf", "-inf"]
 
+_FIELDS = "__request_fields"
+
+
+def _raw(name: str) -> str:
+    return f"__raw_{name}"
 
-def parsed_fields(body: Column) -> Column:
-    """The body parsed as a string map (NULL unless it is a JSON object)."""
-    return F.from_json(body, "map<string,string>")
 
+def _value(name: str) -> str:
+    return f"__value_{name}"
 
-def _field_checks(fields: Column, name: str) -> tuple[Column, list[Column]]:
-    raw = F.try_element_at(fields, F.lit(name))
+
+def _field_errors(name: str) -> list[Column]:
+    raw = F.col(_raw(name))
+    value = F.col(_value(name))
     is_number = raw.rlike(_NUMBER)
-    value = F.when(is_number, raw.try_cast("double"))
     token = F.lower(F.trim(F.regexp_replace(raw, '"', "")))
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     errors = [
         F.when(raw.isNull(), F.lit(f"{name}: missing or null")),
         F.when(raw.isNotNull() & ~is_number & token.isin(_NON_FINITE), F.lit(f"{name}: not finite")),
         F.when(raw.isNotNull() & ~is_number & ~token.isin(_NON_FINITE), F.lit(f"{name}: not a number")),
-        F.when(is_number & ~finite, F.lit(f"{name}: not finite")),
+        F.when(value.isNotNull() & ~finite, F.lit(f"{name}: not finite")),
     ]
     if name in WHOLE_FEATURES:
-        errors.append(
-            F.when(is_number & finite & (value != F.floor(value)), F.lit(f"{name}: not a whole number"))
-        )
-    return value, errors
+        errors.append(F.when(value.isNotNull() & finite & (value != F.floor(value)), F.lit(f"{name}: not a whole number")))
+    return errors
 
 
-def request_checks(body: Column) -> dict[str, Column]:
-    """Expressions for ``errors``, ``is_valid`` and the nine parsed doubles."""
-    fields = parsed_fields(body)
-    values, field_errors = {}, []
-    for name in FEATURES:
-        value, errs = _field_checks(fields, name)
-        values[name] = value
-        field_errors.extend(errs)
+def with_request_checks(df: DataFrame, body_col: str = "body") -> DataFrame:
+    """Append ``is_valid``, ``errors`` and the nine parsed doubles (NULL when invalid)."""
+    body = F.col(body_col)
+    parsed = df.select("*", F.from_json(body, "map<string,string>").alias(_FIELDS))
+    raws = parsed.select("*", *[F.try_element_at(F.col(_FIELDS), F.lit(n)).alias(_raw(n)) for n in FEATURES])
+    values = raws.select(
+        "*",
+        *[F.when(F.col(_raw(n)).rlike(_NUMBER), F.col(_raw(n)).try_cast("double")).alias(_value(n)) for n in FEATURES],
+    )
+    field_errors = [e for n in FEATURES for e in _field_errors(n)]
     errors = (
         F.when(body.isNull(), F.array(F.lit("body is NULL")))
         .when(F.trim(body) == F.lit(""), F.array(F.lit("body is empty")))
-        .when(fields.isNull(), F.array(F.lit("body is not a JSON object")))
+        .when(F.col(_FIELDS).isNull(), F.array(F.lit("body is not a JSON object")))
         .otherwise(F.array_compact(F.array(*field_errors)))
     )
-    valid = F.size(errors) == 0
-    return {
-        "errors": errors,
-        "is_valid": valid,
-        **{name: F.when(valid, v) for name, v in values.items()},
-    }
+    checked = values.select("*", errors.alias("errors"))
+    valid = F.size(F.col("errors")) == 0
+    temporaries = [_FIELDS, *[_raw(n) for n in FEATURES], *[_value(n) for n in FEATURES]]
+    return checked.select(
+        *[c for c in df.columns],
+        valid.alias("is_valid"),
+        "errors",
+        *[F.when(valid, F.col(_value(n))).alias(n) for n in FEATURES],
+    ).drop(*[t for t in temporaries if t in df.columns])

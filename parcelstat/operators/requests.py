@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelstat.functions.requests import request_checks
+from parcelstat.functions.requests import with_request_checks
 from parcelstat.operators.trees import TreeEnsemble
 from parcelstat.schemas import FEATURES
 
@@ -41,13 +41,7 @@ PROMPT_FIELDS = (
 
 def validate_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
     """Append ``is_valid``, ``errors`` and the nine parsed inputs (NULL when invalid)."""
-    checks = request_checks(F.col(body_col))
-    return requests.select(
-        "*",
-        checks["is_valid"].alias("is_valid"),
-        checks["errors"].alias("errors"),
-        *[checks[f].alias(f) for f in FEATURES],
-    )
+    return with_request_checks(requests, body_col)
 
 
 def score_requests(validated: DataFrame, model: TreeEnsemble) -> DataFrame:
