@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from parcelstat.functions.dates import delay_flag, month_start
 from parcelstat.operators import orders as orders_op
 from parcelstat.operators.orders import DELAYED, ON_TIME
-from parcelstat.operators.ranktest import mann_whitney, mean_t_interval
+from parcelstat.functions.stats import t_quantile
+from parcelstat.operators.ranktest import mann_whitney, mean_t_interval, z_and_p
 from parcelstat.plans import common
 from parcelstat.plans.common import AsOf
 from parcelstat.schemas import FEATURES, SOURCE_TABLES
@@ -87,24 +88,70 @@ def mann_whitney_delay_scores(spark: SparkSession, data_dir: str, as_of: AsOf =
     )
 
 
-def delay_impact_report(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+def delay_impact_report(spark: SparkSession, data_dir: str, as_of: AsOf = None,
+                        confidence: float = 0.95) -> DataFrame:
     """One row: rank-test p-value, delivery-days interval and cohort means.
 
-    Both parts are one-row aggregates over the same review sample, joined
-    by a one-row cross join.
+    The review sample is joined once and reduced in one aggregation per
+    review score: cohort counts for the rank test, and exact integer sums of
+    delivery days and of their squares for the interval (days are whole, so
+    n * sum(d^2) - sum(d)^2 is exact in DECIMAL).  Everything after that works
+    on at most a handful of rows.
     """
     sample = common.pairs(spark, data_dir, as_of)
-    mw = _delay_test(sample, [])
-    ci = mean_t_interval(sample, [], "actual_delivery_days")
-    return mw.crossJoin(ci).select(
-        F.col("p_value").alias("p_value_mann_whitney"),
-        F.col("mean").alias("mean_delivery_days"),
-        F.col("ci_lower").alias("ci_95_lower"),
-        F.col("ci_upper").alias("ci_95_upper"),
-        F.col("mean1").alias("avg_score_on_time"),
-        F.col("mean2").alias("avg_score_delayed"),
-        F.coalesce(F.col("u_statistic"), F.lit(0.0)).alias("u_statistic"),
-        F.col("z_score"),
+    days = F.col("actual_delivery_days").cast("decimal(38,0)")
+    cohort = F.col("cohort")
+    per_score = sample.groupBy("review_score").agg(
+        F.count(F.when(cohort == F.lit(ON_TIME), F.lit(1))).alias("a"),
+        F.count(F.when(cohort == F.lit(DELAYED), F.lit(1))).alias("b"),
+        F.count(days).alias("n_days"),
+        F.sum(days).alias("sum_days"),
+        F.sum(days * days).alias("sum_sq_days"),
+    )
+    below = Window.orderBy("review_score").rowsBetween(Window.unboundedPreceding, -1)
+    a, b = F.col("a").cast("double"), F.col("b").cast("double")
+    t = a + b
+    score = F.col("review_score").cast("double")
+    # One row per distinct score (five at most), so this window is bounded.
+    totals = per_score.withColumn("b_below", F.coalesce(F.sum("b").over(below), F.lit(0))).agg(
+        F.sum("a").alias("n1"),
+        F.sum("b").alias("n2"),
+        F.sum(a * (F.col("b_below").cast("double") + b / 2.0)).alias("u"),
+        F.sum(t * t * t - t).alias("tie_term"),
+        F.sum(a * score).alias("sum1"),
+        F.sum(b * score).alias("sum2"),
+        F.sum("n_days").alias("m"),
+        F.sum("sum_days").alias("s"),
+        F.sum("sum_sq_days").alias("ss"),
+    )
+    n1 = F.coalesce(F.col("n1"), F.lit(0))
+    n2 = F.coalesce(F.col("n2"), F.lit(0))
+    u = F.coalesce(F.col("u"), F.lit(0.0))
+    z, p = z_and_p(n1, n2, u, F.col("tie_term"))
+    m = F.coalesce(F.col("m"), F.lit(0))
+    md = m.cast("double")
+    spread = (m.cast("decimal(38,0)") * F.col("ss") - F.col("s") * F.col("s")).cast("double")
+    variance = F.when(m >= 2, spread / (md * (md - 1.0)))
+    sem = F.sqrt(variance) / F.sqrt(md)
+    stats = totals.select(
+        p.alias("p_value_mann_whitney"),
+        F.try_divide(F.col("s").cast("double"), md).alias("mean_delivery_days"),
+        sem.alias("sem"),
+        F.when(m >= 2, t_quantile(0.5 + confidence / 2.0, m - 1)).alias("t_critical"),
+        F.try_divide(F.col("sum1"), n1.cast("double")).alias("avg_score_on_time"),
+        F.try_divide(F.col("sum2"), n2.cast("double")).alias("avg_score_delayed"),
+        u.alias("u_statistic"),
+        z.alias("z_score"),
+    )
+    return stats.select(
+        "p_value_mann_whitney",
+        "mean_delivery_days",
+        (F.col("mean_delivery_days") - F.col("t_critical") * F.col("sem")).alias("ci_95_lower"),
+        (F.col("mean_delivery_days") + F.col("t_critical") * F.col("sem")).alias("ci_95_upper"),
+        "avg_score_on_time",
+        "avg_score_delayed",
+        "u_statistic",
+        "z_score",
     )
 
 
