@@ -13,9 +13,16 @@ def whole_days(start: Column, end: Column) -> Column:
 
     23 hours across midnight is 0 days and minus 30.5 days is -30: this counts
     elapsed time, unlike ``datediff``, which counts calendar midnights.
-    NULL when either side is NULL.
+    NULL when either side is NULL.  Subtracting two TIMESTAMP_NTZ values
+    gives a day-time interval without any time zone, so the result does not
+    depend on the session's zone or its daylight-saving rules.
     """
-    return F.timestamp_diff("DAY", start, end)
+    return F.extract(F.lit("DAY"), end - start).cast("long")
+
+
+def elapsed_seconds(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` (fractions kept), independent of the session zone."""
+    return (end - start).cast("decimal(24,6)").cast("double")
 
 
 def as_of_column(as_of: str | dt.date | None) -> Column:

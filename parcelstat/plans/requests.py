@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelstat.functions.dates import elapsed_seconds
 from parcelstat.operators import requests as req
 from parcelstat.operators.trees import TreeEnsemble
 from parcelstat.plans import common
@@ -100,7 +101,7 @@ def retention_offer_generation(
 def late_request_report(spark: SparkSession, data_dir: str, late_after_seconds: float = 3600.0) -> DataFrame:
     """Per arrival date: requests, those more than an hour late, and the worst lag."""
     r = _requests(spark, data_dir)
-    lag = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("sent_at").cast("timestamp"))) / 1e6
+    lag = elapsed_seconds(F.col("sent_at"), F.col("received_at"))
     return (
         r.select(F.to_date("received_at").alias("received_date"), lag.alias("lag"))
         .groupBy("received_date")

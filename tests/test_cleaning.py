@@ -99,3 +99,15 @@ def test_rollup_and_training_table(spark):
     table = training_table(co, reviews, lines, cp).collect()
     got = sorted((r["order_id"], r["is_low_rating"], r["items_count"]) for r in table)
     assert got == [("o1", 0, 4), ("o2", 0, 1), ("o2", 1, 1), ("o3", 0, 1)]
+
+
+def test_delivery_days_ignore_the_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = [("d1", "c", "delivered", T(2023, 3, 11, 12), None, None, T(2023, 3, 12, 12, 30), T(2023, 3, 12))]
+        out = cleaned_orders(spark.createDataFrame(rows, SHOP_ORDERS), "2024-01-01").first()
+        # 24.5 hours of wall-clock time is one day even across the daylight-saving change.
+        assert out["actual_delivery_days"] == 1 and out["delivery_diff_days"] == 0 and out["is_delayed"] == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
