@@ -218,6 +218,35 @@ def delay_impact_by_category(spark: SparkSession, data_dir: str, as_of: AsOf = N
     return _breakdown(rows, "product_category")
 
 
+def delay_impact_by_seller(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per seller: cohort means and the rank test over reviews of orders carrying its items.
+
+    A review row counts once for each distinct seller of its order.  Sellers
+    are many and skewed; the test aggregates (seller, score) counts
+    partially, so a dominant seller costs no more than its five scores.
+    """
+    rows = common.pairs(spark, data_dir, as_of).join(common.order_sellers(spark, data_dir), "order_id", "inner")
+    return _breakdown(rows, "seller_id")
+
+
+def low_rating_rate_by_freight_share(spark: SparkSession, data_dir: str, as_of: AsOf = None,
+                                     bands: int = 10) -> DataFrame:
+    """Low-rating share by freight as a fraction of goods value, in fixed-width bands.
+
+    band = floor(freight / order value * bands), capped at ``bands`` (freight
+    at least the goods value); rows with zero order value fall in the top band.
+    """
+    table = common.training_rows(spark, data_dir, as_of)
+    ratio = F.try_divide(F.col("total_freight_value"), F.col("total_order_value"))
+    band = F.least(F.coalesce(F.floor(ratio * F.lit(bands)), F.lit(bands)), F.lit(bands)).cast("int")
+    return table.withColumn("freight_band", band).groupBy("freight_band").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("is_low_rating").cast("long").alias("low_rating_rows"),
+        F.avg(F.col("is_low_rating").cast("double")).alias("low_rating_rate"),
+        F.avg((F.col("is_delayed") == 1).cast("double")).alias("delayed_share"),
+    )
+
+
 def delay_impact_by_state(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per customer state (NULL when unknown): cohort means and the rank test."""
     return _breakdown(_with_state(spark, data_dir, common.pairs(spark, data_dir, as_of)), "customer_state")

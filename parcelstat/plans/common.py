@@ -61,6 +61,12 @@ def order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
+def order_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (order_id, seller_id) over all order lines."""
+    lines = tables(spark, data_dir, "order_lines")["order_lines"]
+    return lines.select("order_id", "seller_id").distinct()
+
+
 def stored_model(spark: SparkSession, data_dir: str) -> TreeEnsemble:
     """The stored tree model; fails (before any request is read) when it is absent."""
     nodes = read_table(spark, table_path(data_dir, "booster_nodes"), BOOSTER_NODES, "booster_nodes")

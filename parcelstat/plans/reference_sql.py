@@ -178,6 +178,14 @@ SELECT CASE WHEN is_delayed = 1 THEN 'delayed' ELSE 'on_time' END AS cohort, COU
 FROM b GROUP BY 1
 """
 
+# Bands of freight relative to goods value: floor(freight / value * 10), capped at 10.
+LOW_RATING_RATE_BY_FREIGHT_SHARE_SQL = _BASE + """
+SELECT CAST(LEAST(COALESCE(floor(CASE WHEN total_order_value <> 0 THEN total_freight_value / total_order_value END * 10), 10), 10) AS INTEGER) AS freight_band,
+  COUNT(*) AS n, CAST(SUM(is_low_rating) AS BIGINT) AS low_rating_rows, AVG(is_low_rating) AS low_rating_rate,
+  AVG(CASE WHEN is_delayed = 1 THEN 1.0 ELSE 0.0 END) AS delayed_share
+FROM training GROUP BY 1
+"""
+
 HOLDOUT_SPLIT_SQL = _BASE + "SELECT order_id, is_low_rating, split FROM split"
 
 ORDERED_HOLDOUT_SPLIT_SQL = _BASE + """
@@ -418,6 +426,7 @@ def reference_sql() -> dict[str, str]:
         "late_rate_by_seller": LATE_RATE_BY_SELLER_SQL,
         "late_rate_by_category": LATE_RATE_BY_CATEGORY_SQL,
         "repeat_purchase_after_delay": REPEAT_PURCHASE_AFTER_DELAY_SQL,
+        "low_rating_rate_by_freight_share": LOW_RATING_RATE_BY_FREIGHT_SHARE_SQL,
         "holdout_split": HOLDOUT_SPLIT_SQL,
         "ordered_holdout_split": ORDERED_HOLDOUT_SPLIT_SQL,
         "label_balance_by_split": LABEL_BALANCE_BY_SPLIT_SQL,

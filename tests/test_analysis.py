@@ -130,3 +130,19 @@ def test_shap_jobs_agree(spark, sf001):
             first = min(i for i, x in enumerate(col) if x == v) + 1
             last = max(i for i, x in enumerate(col) if x == v) + 1
             assert first - 0.01 * n - 1 <= q * n <= last + 0.01 * n + 1
+
+
+def test_seller_breakdown_matches_pair_counting(spark, sf001):
+    rows = {r["seller_id"]: r for r in analysis.delay_impact_by_seller(spark, sf001).collect()}
+    lines = spark.read.parquet(f"{sf001}/order_lines.parquet").select("order_id", "seller_id").distinct().collect()
+    sellers = defaultdict(set)
+    for r in lines:
+        sellers[r["order_id"]].add(r["seller_id"])
+    samples = defaultdict(lambda: ([], []))
+    for p in _pairs(spark, sf001):
+        for s in sellers.get(p["order_id"], ()):
+            samples[s][0 if p["cohort"] == "on_time" else 1].append(p["review_score"])
+    assert set(rows) == set(samples)
+    for s, (on, late) in samples.items():
+        u = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in on for b in late)
+        assert (rows[s]["n_on_time"], rows[s]["n_delayed"], rows[s]["u_statistic"]) == (len(on), len(late), u)
