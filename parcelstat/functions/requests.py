@@ -6,9 +6,9 @@ each a JSON number or a string holding a number, finite, with
 fields and key order do not matter; there is no range check.  Every problem
 becomes one text in an ``errors`` array, empty exactly when the body is valid.
 
-The checks run in stages (parse once, extract the nine raw texts, then test
-them).  Each stage is its own projection, and Spark keeps projections apart
-when merging them would repeat a costly expression such as the JSON parse.
+The body is parsed once; the nine fields are then checked by one lambda
+mapped over the field names (``transform``), which keeps the expressions
+small for the optimizer however many fields there are.
 """
 
 from __future__ import annotations
@@ -24,55 +24,51 @@ _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 _NON_FINITE = ["nan", "+nan", "-nan", "infinity", "+infinity", "-infinity", "inf", "+inf", "-inf"]
 
 _FIELDS = "__request_fields"
+_PARSED = "__request_values"
 
 
-def _raw(name: str) -> str:
-    return f"__raw_{name}"
+def _parse_field(fields: Column, name: Column) -> Column:
+    raw = F.try_element_at(fields, name)
+    value = F.when(raw.rlike(_NUMBER), raw.try_cast("double"))
+    return F.struct(name.alias("name"), raw.alias("raw"), value.alias("value"))
 
 
-def _value(name: str) -> str:
-    return f"__value_{name}"
-
-
-def _field_errors(name: str) -> list[Column]:
-    raw = F.col(_raw(name))
-    value = F.col(_value(name))
+def _field_errors(field: Column) -> Column:
+    name, raw, value = field["name"], field["raw"], field["value"]
     is_number = raw.rlike(_NUMBER)
     token = F.lower(F.trim(F.regexp_replace(raw, '"', "")))
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    errors = [
-        F.when(raw.isNull(), F.lit(f"{name}: missing or null")),
-        F.when(raw.isNotNull() & ~is_number & token.isin(_NON_FINITE), F.lit(f"{name}: not finite")),
-        F.when(raw.isNotNull() & ~is_number & ~token.isin(_NON_FINITE), F.lit(f"{name}: not a number")),
-        F.when(value.isNotNull() & ~finite, F.lit(f"{name}: not finite")),
-    ]
-    if name in WHOLE_FEATURES:
-        errors.append(F.when(value.isNotNull() & finite & (value != F.floor(value)), F.lit(f"{name}: not a whole number")))
-    return errors
+    whole = name.isin(list(WHOLE_FEATURES))
+
+    def text(suffix: str) -> Column:
+        return F.concat(name, F.lit(suffix))
+
+    return F.array_compact(F.array(
+        F.when(raw.isNull(), text(": missing or null")),
+        F.when(raw.isNotNull() & ~is_number & token.isin(_NON_FINITE), text(": not finite")),
+        F.when(raw.isNotNull() & ~is_number & ~token.isin(_NON_FINITE), text(": not a number")),
+        F.when(value.isNotNull() & ~finite, text(": not finite")),
+        F.when(whole & value.isNotNull() & finite & (value != F.floor(value)), text(": not a whole number")),
+    ))
 
 
 def with_request_checks(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Append ``is_valid``, ``errors`` and the nine parsed doubles (NULL when invalid)."""
     body = F.col(body_col)
+    names = F.array(*[F.lit(n) for n in FEATURES])
     parsed = df.select("*", F.from_json(body, "map<string,string>").alias(_FIELDS))
-    raws = parsed.select("*", *[F.try_element_at(F.col(_FIELDS), F.lit(n)).alias(_raw(n)) for n in FEATURES])
-    values = raws.select(
-        "*",
-        *[F.when(F.col(_raw(n)).rlike(_NUMBER), F.col(_raw(n)).try_cast("double")).alias(_value(n)) for n in FEATURES],
-    )
-    field_errors = [e for n in FEATURES for e in _field_errors(n)]
+    fields = parsed.select("*", F.transform(names, lambda n: _parse_field(F.col(_FIELDS), n)).alias(_PARSED))
     errors = (
         F.when(body.isNull(), F.array(F.lit("body is NULL")))
         .when(F.trim(body) == F.lit(""), F.array(F.lit("body is empty")))
         .when(F.col(_FIELDS).isNull(), F.array(F.lit("body is not a JSON object")))
-        .otherwise(F.array_compact(F.array(*field_errors)))
+        .otherwise(F.flatten(F.transform(F.col(_PARSED), _field_errors)))
     )
-    checked = values.select("*", errors.alias("errors"))
+    checked = fields.select("*", errors.alias("errors"))
     valid = F.size(F.col("errors")) == 0
-    temporaries = [_FIELDS, *[_raw(n) for n in FEATURES], *[_value(n) for n in FEATURES]]
     return checked.select(
-        *[c for c in df.columns],
+        *df.columns,
         valid.alias("is_valid"),
         "errors",
-        *[F.when(valid, F.col(_value(n))).alias(n) for n in FEATURES],
-    ).drop(*[t for t in temporaries if t in df.columns])
+        *[F.when(valid, F.col(_PARSED)[i]["value"]).alias(n) for i, n in enumerate(FEATURES)],
+    )

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelstat.functions.stats import normal_upper_tail, t_quantile
+from parcelstat.functions.stats import normal_upper_tail, with_t_quantile
 from parcelstat.operators.prefix import totals_before
 
 
@@ -111,8 +111,11 @@ def mean_t_interval(df: DataFrame, group_cols: Sequence[str], value_col: str,
         F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd")
     )
     sem = F.when(F.col("n") >= 2, F.col("sd") / F.sqrt(F.col("n").cast("double")))
-    t = t_quantile(0.5 + confidence / 2.0, F.col("n") - 1)
-    with_t = agg.select(*group_cols, "n", "mean", sem.alias("sem"), F.when(F.col("n") >= 2, t).alias("t_critical"))
+    staged = agg.select(
+        *group_cols, "n", "mean", sem.alias("sem"),
+        F.lit(0.5 + confidence / 2.0).alias("__p"), (F.col("n") - 1).alias("__dof"),
+    )
+    with_t = with_t_quantile(staged, "__p", "__dof", "t_critical")
     return with_t.select(
         *group_cols,
         "n",

@@ -48,10 +48,11 @@ def score_requests(validated: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Append ``probability`` (unrounded), ``churn_probability`` (4 decimals, half up)
     and ``is_high_risk`` (unrounded probability >= 0.5); NULL for invalid rows."""
     valid = F.col("is_valid")
-    margin = model.margin({f: F.col(f) for f in model.features})
-    p = F.when(valid, TreeEnsemble.probability_of(margin))
+    scored = model.score(validated, "__margin", "__probability", {f: F.col(f) for f in model.features})
+    p = F.when(valid, F.col("__probability"))
     return (
-        validated.withColumn("probability", p)
+        scored.withColumn("probability", p)
+        .drop("__margin", "__probability")
         .withColumn("churn_probability", F.round(F.col("probability"), 4))
         .withColumn("is_high_risk", F.col("probability") >= F.lit(HIGH_RISK_THRESHOLD))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelstat.functions.dates import delay_flag, month_start
 from parcelstat.operators import orders as orders_op
 from parcelstat.operators.orders import DELAYED, ON_TIME
-from parcelstat.functions.stats import t_quantile
+from parcelstat.functions.stats import with_t_quantile
 from parcelstat.operators.ranktest import mann_whitney, mean_t_interval, z_and_p
 from parcelstat.plans import common
 from parcelstat.plans.common import AsOf
@@ -137,12 +137,14 @@ def delay_impact_report(spark: SparkSession, data_dir: str, as_of: AsOf = None,
         p.alias("p_value_mann_whitney"),
         F.try_divide(F.col("s").cast("double"), md).alias("mean_delivery_days"),
         sem.alias("sem"),
-        F.when(m >= 2, t_quantile(0.5 + confidence / 2.0, m - 1)).alias("t_critical"),
+        F.lit(0.5 + confidence / 2.0).alias("__p"),
+        (m - 1).alias("__dof"),
         F.try_divide(F.col("sum1"), n1.cast("double")).alias("avg_score_on_time"),
         F.try_divide(F.col("sum2"), n2.cast("double")).alias("avg_score_delayed"),
         u.alias("u_statistic"),
         z.alias("z_score"),
     )
+    stats = with_t_quantile(stats, "__p", "__dof", "t_critical")
     return stats.select(
         "p_value_mann_whitney",
         "mean_delivery_days",

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from parcelstat.functions.stats import t_quantile_array
+from parcelstat.functions.stats import t_quantile_array, with_t_quantile
 from parcelstat.operators.ranktest import mann_whitney, mean_t_interval
 
 
@@ -103,3 +103,14 @@ def test_t_interval_edge_cases(spark):
 )
 def test_t_quantile(df, expected):
     assert t_quantile_array(np.array([0.975]), np.array([float(df)]))[0] == pytest.approx(expected, abs=2e-6)
+
+
+def test_jvm_t_quantile_matches_bisection(spark):
+    rows = [(p, float(v)) for p in [0.5, 0.75, 0.975, 0.995] for v in [1, 2, 3, 7, 30, 150, 250, 10_000]]
+    df = spark.createDataFrame(rows + [(0.975, 0.0), (0.2, 4.0)], "p double, v double")
+    for r in with_t_quantile(df, "p", "v", "t").collect():
+        ref = t_quantile_array(np.array([r["p"]]), np.array([r["v"]]))[0]
+        if np.isnan(ref):
+            assert r["t"] is None
+        else:
+            assert r["t"] == pytest.approx(ref, rel=1e-11, abs=1e-12)
