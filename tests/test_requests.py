@@ -125,3 +125,21 @@ def test_percent_text_rounds_half_up(spark, p, text):
     from pyspark.sql import functions as F
 
     assert spark.range(1).select(req.percent_text(F.lit(p)).alias("t")).first()["t"] == text
+
+
+def test_quarantine_and_offers_on_tables(spark, sf001, scratch):
+    import os
+
+    from parcelstat.plans import requests as plans
+
+    quarantine = plans.request_quarantine(spark, sf001, output_path=os.path.join(scratch, "q")).collect()
+    checked = plans.validate_requests(spark, sf001)
+    invalid = checked.where("NOT is_valid").count()
+    assert len(quarantine) == invalid
+    assert all(len(r["reasons"]) > 0 for r in quarantine)
+    raw = {r["request_id"]: r["body"] for r in spark.read.parquet(os.path.join(sf001, "risk_requests.parquet")).collect()}
+    assert all(raw[r["request_id"]] == r["body"] for r in quarantine)
+    offers = plans.retention_offer_generation(spark, sf001).collect()
+    high = plans.score_batch(spark, sf001).where("status = 'success' AND is_high_risk").count()
+    assert len(offers) == high
+    assert all(r["retention_strategy"] and r["retention_strategy"] == r["retention_strategy"].strip() for r in offers)
