@@ -51,12 +51,6 @@ class Tree:
     weight: float
     nodes: dict[int, Node] = field(hash=False)
 
-    def depth(self, node_id: int = 0) -> int:
-        n = self.nodes[node_id]
-        if n.is_leaf:
-            return 0
-        return 1 + max(self.depth(n.left), self.depth(n.right))
-
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -173,11 +167,3 @@ class TreeEnsemble:
         scored = packed.withColumn(margin_col, self.margin({f: F.col(c) for f, c in inner.items()}))
         scored = scored.drop(*inner.values())
         return scored.withColumn(probability_col, self.probability_of(F.col(margin_col)))
-
-    @property
-    def max_depth(self) -> int:
-        return max(t.depth() for t in self.trees)
-
-    @property
-    def node_count(self) -> int:
-        return sum(len(t.nodes) for t in self.trees)

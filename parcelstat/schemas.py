@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 # The nine model inputs, in the order the model was trained on.  The order is
-# part of the contract between training and scoring.
+# something training and scoring must agree on.
 FEATURES: list[str] = [
     "actual_delivery_days",
     "delivery_diff_days",
