@@ -166,20 +166,21 @@ def best_trial(spark: SparkSession, data_dir: str, as_of: AsOf = None, model_pat
 
 
 def train_and_explain(spark: SparkSession, data_dir: str, as_of: AsOf = None, output_dir: str | None = None,
-                      trials: int = 10, seed: int = 42) -> DataFrame:
+                      trials: int = 10, seed: int = 42, model_path: str | None = None) -> DataFrame:
     """Raw tables to a tuned, explained and saved classifier.
 
     Writes under ``output_dir``: ``trials``, ``model`` (the refit best,
-    overwritten), ``shap_values`` (per validation row and feature),
-    ``shap_summary`` and ``metrics`` (best parameters, validation AUC,
-    rank-test p-value, split sizes).  Returns the trials with ``is_best``.
+    overwritten; or at ``model_path``), ``shap_values`` (per validation row
+    and feature), ``shap_summary`` and ``metrics`` (best parameters,
+    validation AUC, rank-test p-value, split sizes).  Returns the trials
+    with ``is_best``.
     """
     out = (output_dir or scratch_path(spark, "train-and-explain")).rstrip("/")
     result = search(spark, data_dir, as_of, trials, seed)
     split = split_frames(spark, data_dir, as_of)
     best = result.best_index
     model = result.models[best]
-    save_model(model, f"{out}/model")
+    save_model(model, model_path or f"{out}/model")
 
     trials_df = result.frame(spark).withColumn("is_best", F.col("trial") == F.lit(best))
     trials_df.coalesce(1).write.mode("overwrite").parquet(f"{out}/trials")

@@ -58,3 +58,24 @@ def test_review_stream_means_equal_batch(spark, sf001, scratch):
     assert rows_of(streamed.collect()) == rows_of(cohort_score_means(spark, sf001).collect())
     again = review_stream_cohort_means(spark, sf001, None, out, ckpt)
     assert rows_of(again.collect()) == rows_of(streamed.collect())
+
+
+def test_score_stream_resumes_on_new_files(spark, sf001, scratch):
+    """A folder source: a second run after new files arrive adds exactly the new rows."""
+    import shutil
+
+    source = os.path.join(scratch, "data")
+    os.makedirs(os.path.join(source, "risk_requests.parquet"))
+    shutil.copy(os.path.join(sf001, "booster_nodes.parquet"), os.path.join(source, "booster_nodes.parquet"))
+    raw = spark.read.parquet(os.path.join(sf001, "risk_requests.parquet"))
+    first, second = raw.randomSplit([0.5, 0.5], seed=3)
+    first.write.mode("append").parquet(os.path.join(source, "risk_requests.parquet"))
+    target = StreamTarget(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    start_score_stream(spark, source, target)
+    n_first = spark.read.parquet(target.output).count()
+    assert n_first == first.count()
+    second.write.mode("append").parquet(os.path.join(source, "risk_requests.parquet"))
+    start_score_stream(spark, source, target)
+    out = spark.read.parquet(target.output)
+    assert out.count() == raw.count()
+    assert rows_of(out.collect()) == rows_of(score_batch(spark, sf001).collect())
