@@ -166,7 +166,11 @@ def shap_summary(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     agg = rows.groupBy("feature").agg(
         F.avg(F.abs("shap_value")).alias("mean_abs_shap"),
         F.avg("shap_value").alias("mean_shap"),
-        F.corr("feature_value", "shap_value").alias("corr_value_shap"),
+        # Pearson correlation, NULL (not a division error) when either side is constant.
+        F.try_divide(
+            F.covar_samp("feature_value", "shap_value"),
+            F.stddev_samp("feature_value") * F.stddev_samp("shap_value"),
+        ).alias("corr_value_shap"),
     )
     ranked = agg.withColumn("position", feature_position(features))
     order = Window.orderBy(F.desc("mean_abs_shap"), F.asc("position"))

@@ -147,3 +147,17 @@ def test_invalid_model_is_refused():
         _model(broken)
     with pytest.raises(ModelError):
         _model([(0, 1.0, 0, "no_such_feature", 1.0, 1, 2, None, 1.0)] + SMALL_MODEL[1:5])
+
+
+def test_summary_ranks_and_null_correlation(spark):
+    from parcelstat.operators.shap import shap_summary
+
+    model = _model()
+    rows = [(i, *_row(d, dev, it)) for i, ((d, dev, it), _, _) in enumerate(CASES * 3)]
+    df = spark.createDataFrame(rows, "rid int, " + ", ".join(f"{f} double" for f in FEATURES))
+    summary = {r["feature"]: r for r in shap_summary(shap_long(df, model, ["rid"]), FEATURES).collect()}
+    assert summary["is_delayed"]["rank"] == 1
+    # Features off every path have constant zero attributions: no correlation, ranked by position.
+    assert summary["avg_photos_qty"]["corr_value_shap"] is None
+    off_path = [f for f in FEATURES if f not in ("is_delayed", "delivery_diff_days", "items_count")]
+    assert [summary[f]["rank"] for f in off_path] == list(range(4, 10))
