@@ -48,7 +48,7 @@ def _field_errors(field: Column) -> Column:
         F.when(raw.isNotNull() & ~is_number & token.isin(_NON_FINITE), text(": not finite")),
         F.when(raw.isNotNull() & ~is_number & ~token.isin(_NON_FINITE), text(": not a number")),
         F.when(value.isNotNull() & ~finite, text(": not finite")),
-        F.when(whole & value.isNotNull() & finite & (value != F.floor(value)), text(": not a whole number")),
+        F.when(whole & value.isNotNull() & finite & (value % F.lit(1.0) != F.lit(0.0)), text(": not a whole number")),
     ))
 
 

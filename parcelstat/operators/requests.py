@@ -66,7 +66,8 @@ def percent_text(p: Column, decimals: int = 2) -> Column:
 
 def _number_text(c: Column, whole: bool) -> Column:
     if whole:
-        return c.cast("long").cast("string")
+        # Whole values print without a fraction; beyond the long range as plain text.
+        return F.coalesce(c.try_cast("long").cast("string"), c.cast("string"))
     # Plain notation: Spark prints large doubles in scientific notation otherwise.
     return F.when(F.abs(c) < F.lit(1e7), c.cast("string")).otherwise(
         F.format_number(c, 2)

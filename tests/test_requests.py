@@ -40,6 +40,8 @@ BODIES = {
     16: (json.dumps(dict(reversed(list(EXAMPLE.items())))), True),
     17: (_body(avg_product_weight=True), False),
     18: (_body(is_delayed=7, delivery_diff_days=5.0, items_count=4), True),
+    19: (_body(items_count=1e30), True),
+    20: (_body(items_count=-2.5), False),
 }
 
 
