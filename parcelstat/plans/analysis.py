@@ -88,6 +88,27 @@ def mann_whitney_delay_scores(spark: SparkSession, data_dir: str, as_of: AsOf =
     )
 
 
+def delay_effect_size(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """How large the delay effect is, beside whether it exists.
+
+    From the rank test's U: ``prob_on_time_higher`` = U / (n1 n2), the
+    chance that a random on-time review scores above a random delayed one
+    (ties counting half), and ``rank_biserial`` = 2 U / (n1 n2) - 1, in
+    [-1, 1].  Also the difference of cohort means.  NULL when a cohort is
+    empty.
+    """
+    mw = _delay_test(common.pairs(spark, data_dir, as_of), [])
+    pairs_total = F.col("n1").cast("double") * F.col("n2").cast("double")
+    share = F.when(pairs_total > 0, F.col("u_statistic") / pairs_total)
+    return mw.select(
+        F.coalesce(F.col("n1"), F.lit(0)).cast("long").alias("n_on_time"),
+        F.coalesce(F.col("n2"), F.lit(0)).cast("long").alias("n_delayed"),
+        share.alias("prob_on_time_higher"),
+        (share * 2.0 - 1.0).alias("rank_biserial"),
+        (F.col("mean1") - F.col("mean2")).alias("mean_score_difference"),
+    )
+
+
 def delay_impact_report(spark: SparkSession, data_dir: str, as_of: AsOf = None,
                         confidence: float = 0.95) -> DataFrame:
     """One row: rank-test p-value, delivery-days interval and cohort means.

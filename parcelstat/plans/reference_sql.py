@@ -140,6 +140,20 @@ SELECT agg.purchase_month, agg.reviews, CAST(agg.n2 AS DOUBLE) / agg.reviews AS
 FROM agg LEFT JOIN u USING (purchase_month) JOIN ties USING (purchase_month)
 """
 
+# Effect size of the delay from brute-force pair counting.
+DELAY_EFFECT_SIZE_SQL = _BASE + """
+, n AS (SELECT COUNT(*) FILTER (WHERE cohort = 'on_time') AS n1, COUNT(*) FILTER (WHERE cohort = 'delayed') AS n2,
+          AVG(review_score) FILTER (WHERE cohort = 'on_time') - AVG(review_score) FILTER (WHERE cohort = 'delayed') AS d
+        FROM pairs),
+u AS (SELECT SUM(CASE WHEN a.review_score > b.review_score THEN 1.0 WHEN a.review_score = b.review_score THEN 0.5 ELSE 0 END) AS u
+      FROM pairs a JOIN pairs b ON a.cohort = 'on_time' AND b.cohort = 'delayed')
+SELECT n1 AS n_on_time, n2 AS n_delayed,
+  CASE WHEN n1 * n2 > 0 THEN CAST(u AS DOUBLE) / (n1 * n2) END AS prob_on_time_higher,
+  CASE WHEN n1 * n2 > 0 THEN 2.0 * u / (n1 * n2) - 1.0 END AS rank_biserial,
+  d AS mean_score_difference
+FROM n, u
+"""
+
 LATE_RATE_BY_SELLER_SQL = _BASE + """
 , os AS (SELECT DISTINCT co.order_id, l.seller_id, co.is_delayed, co.actual_delivery_days
          FROM co JOIN order_lines l ON co.order_id = l.order_id)
@@ -423,6 +437,7 @@ def reference_sql() -> dict[str, str]:
         "score_distribution_by_cohort": SCORE_DISTRIBUTION_BY_COHORT_SQL,
         "low_rating_rate_by_deviation": LOW_RATING_RATE_BY_DEVIATION_SQL,
         "delay_impact_by_month": DELAY_IMPACT_BY_MONTH_SQL,
+        "delay_effect_size": DELAY_EFFECT_SIZE_SQL,
         "late_rate_by_seller": LATE_RATE_BY_SELLER_SQL,
         "late_rate_by_category": LATE_RATE_BY_CATEGORY_SQL,
         "repeat_purchase_after_delay": REPEAT_PURCHASE_AFTER_DELAY_SQL,

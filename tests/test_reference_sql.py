@@ -26,6 +26,7 @@ JOBS = {
     "score_distribution_by_cohort": analysis.score_distribution_by_cohort,
     "low_rating_rate_by_deviation": analysis.low_rating_rate_by_deviation,
     "delay_impact_by_month": analysis.delay_impact_by_month,
+    "delay_effect_size": analysis.delay_effect_size,
     "late_rate_by_seller": analysis.late_rate_by_seller,
     "late_rate_by_category": analysis.late_rate_by_category,
     "repeat_purchase_after_delay": analysis.repeat_purchase_after_delay,

@@ -79,3 +79,13 @@ def test_score_stream_resumes_on_new_files(spark, sf001, scratch):
     out = spark.read.parquet(target.output)
     assert out.count() == raw.count()
     assert rows_of(out.collect()) == rows_of(score_batch(spark, sf001).collect())
+
+
+def test_stream_with_generator_equals_batch(spark, sf001, scratch):
+    from parcelstat.operators.requests import template_drafter
+
+    target = StreamTarget(os.path.join(scratch, "o"), os.path.join(scratch, "c"))
+    start_score_stream(spark, sf001, target, generator_factory=template_drafter)
+    streamed = spark.read.parquet(target.output)
+    batch = score_batch(spark, sf001, generator_factory=template_drafter)
+    assert rows_of(streamed.collect()) == rows_of(batch.collect())
