@@ -40,11 +40,12 @@ def roc_auc(df: DataFrame, label_col: str = "is_low_rating", score_col: str = "p
 def roc_curve(df: DataFrame, label_col: str = "is_low_rating", score_col: str = "probability") -> DataFrame:
     """One point per distinct score v: tp and fp among rows scoring at least v."""
     counts = _class_counts(df, label_col, score_col)
-    below = totals_before(counts, [score_col], ["a", "b"])
-    totals = counts.agg(F.sum("a").alias("P"), F.sum("b").alias("N"))
+    below = totals_before(counts, [score_col], ["a", "b"], with_totals=True).withColumnsRenamed(
+        {"a_total": "P", "b_total": "N"}
+    )
     tp = (F.col("P") - F.col("a_before")).cast("long")
     fp = (F.col("N") - F.col("b_before")).cast("long")
-    return below.crossJoin(F.broadcast(totals)).select(
+    return below.select(
         F.col(score_col).alias("threshold"),
         tp.alias("tp"),
         fp.alias("fp"),

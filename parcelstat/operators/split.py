@@ -43,11 +43,10 @@ def ordered_split(df: DataFrame, order_cols: Sequence[str], output_cols: Sequenc
     """
     order_cols = list(order_cols)
     counted = df.groupBy(*order_cols).agg(F.count(F.lit(1)).alias("copies"))
-    numbered = totals_before(counted, order_cols, ["copies"])
-    total = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    expanded = numbered.crossJoin(F.broadcast(total)).select(
+    numbered = totals_before(counted, order_cols, ["copies"], with_totals=True)
+    expanded = numbered.select(
         *order_cols,
-        "n_rows",
+        F.col("copies_total").alias("n_rows"),
         F.explode(F.sequence(F.col("copies_before") + 1, F.col("copies_before") + F.col("copies"))).alias(
             "row_number"
         ),
