@@ -66,9 +66,11 @@ def with_request_checks(df: DataFrame, body_col: str = "body") -> DataFrame:
     )
     checked = fields.select("*", errors.alias("errors"))
     valid = F.size(F.col("errors")) == 0
-    return checked.select(
-        *df.columns,
+    # The results come out of a one-row generator, so a later filter on them
+    # (valid rows only, say) is not pushed below and does not repeat the checks.
+    result = F.struct(
         valid.alias("is_valid"),
-        "errors",
+        F.col("errors").alias("errors"),
         *[F.when(valid, F.col(_PARSED)[i]["value"]).alias(n) for i, n in enumerate(FEATURES)],
     )
+    return checked.select(*df.columns, F.inline(F.array(result)))

@@ -150,20 +150,14 @@ class TreeEnsemble:
               cols: dict[str, Column] | None = None) -> DataFrame:
         """Append margin and probability columns to ``df``.
 
-        The inputs first pass through a one-row ``inline`` generator, which
-        gives the tree expression fresh input columns.  Without it, a filter
-        on the score (``probability > 0.9``) would be pushed down and
-        rewritten in terms of the expressions that produced the inputs, and
-        the optimizer's constraint inference grows exponentially with the
-        size of the tree expression times the number of such inputs.
-        Filters on other columns still pass the generator.
+        The margin is produced by a one-row ``inline`` generator rather than a
+        projection.  A filter on the score (``probability > 0.9``) then stays
+        above it: it is neither pushed below and evaluated a second time, nor
+        rewritten in terms of the expressions that produced the inputs (which
+        would make the optimizer's constraint inference grow exponentially
+        with the tree expression).  Filters on other columns still pass.
         """
         cols = cols or {f: F.col(f) for f in self.features}
-        inner = {f: f"__tree_input_{i}" for i, f in enumerate(self.features)}
-        packed = df.select(
-            "*",
-            F.inline(F.array(F.struct(*[cols[f].cast("double").alias(inner[f]) for f in self.features]))),
-        )
-        scored = packed.withColumn(margin_col, self.margin({f: F.col(c) for f, c in inner.items()}))
-        scored = scored.drop(*inner.values())
+        inputs = {f: cols[f].cast("double") for f in self.features}
+        scored = df.select("*", F.inline(F.array(F.struct(self.margin(inputs).alias(margin_col)))))
         return scored.withColumn(probability_col, self.probability_of(F.col(margin_col)))
