@@ -63,7 +63,9 @@ class GbtParams:
             # A fraction string; MLlib draws the feature subset per node, not per tree.
             featureSubsetStrategy=f"{float(self.colsample_bytree):.6f}",
             seed=int(self.seed),
-            cacheNodeIds=True,
+            # Caching node ids pays off only for deep trees; for the depths
+            # searched here, sending the trees to the executors is cheaper.
+            cacheNodeIds=int(self.max_depth) >= 10,
         )
 
 
