@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 
 from parcelstat.functions.requests import with_request_checks
 from parcelstat.operators.trees import TreeEnsemble
-from parcelstat.schemas import FEATURES
 
 HIGH_RISK_THRESHOLD = 0.5
 

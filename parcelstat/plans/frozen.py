@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelstat.functions.dates import month_start
 from parcelstat.operators import curves
 from parcelstat.operators.shap import feature_position, shap_long, shap_summary
-from parcelstat.operators.split import TRAIN, VALIDATION, hash_split, ordered_split
+from parcelstat.operators.split import VALIDATION, hash_split, ordered_split
 from parcelstat.plans import common
 from parcelstat.plans.common import AsOf
 from parcelstat.schemas import FEATURES
