@@ -82,30 +82,103 @@ def base_value(paths: Sequence[LeafPath]) -> float:
 _GAUSS = {m: np.polynomial.legendre.leggauss(m) for m in range(1, 33)}
 
 
+def _leaf_table(p: LeafPath) -> np.ndarray:
+    """A leaf's attributions for every pattern of satisfied path features: (d, 2^d).
+
+    The leaf term depends on a row only through which of its d path features
+    the row satisfies (o_j in {0, 1}), so all 2^d cases are worked out once.
+    """
+    d = len(p.features)
+    patterns = ((np.arange(2 ** d)[:, None] >> np.arange(d)[None, :]) & 1).astype(float)
+    z = np.asarray(p.cover_fraction)
+    nodes, weights = _GAUSS[(d + 1) // 2]
+    t = (nodes + 1.0) / 2.0
+    w = weights / 2.0
+    # factors[q, pattern, k] = t_q o_k + (1 - t_q) z_k
+    factors = t[:, None, None] * patterns[None, :, :] + (1.0 - t)[:, None, None] * z[None, None, :]
+    table = np.empty((d, 2 ** d))
+    for k in range(d):
+        others = np.prod(np.delete(factors, k, axis=2), axis=2) if d > 1 else np.ones((len(t), 2 ** d))
+        table[k] = p.value * (patterns[:, k] - z[k]) * (w @ others)
+    return table
+
+
+# Leaves with more distinct path features than this are evaluated row by row
+# instead of tabulated (a table holds d * 2^d values).
+_MAX_TABLE_FEATURES = 12
+
+
+def _direct_leaf(p: LeafPath, o: np.ndarray) -> np.ndarray:
+    """A leaf's attributions (d, rows) for rows with satisfied-feature matrix ``o`` (d, rows)."""
+    d = len(p.features)
+    z = np.asarray(p.cover_fraction)[:, None]
+    nodes, weights = _GAUSS[(d + 1) // 2]
+    t = (nodes + 1.0) / 2.0
+    w = weights / 2.0
+    factors = t[:, None, None] * o[None, :, :] + (1.0 - t)[:, None, None] * z[None, :, :]
+    out = np.empty_like(o)
+    for k in range(d):
+        others = np.prod(np.delete(factors, k, axis=1), axis=1) if d > 1 else np.ones((len(t), o.shape[1]))
+        out[k] = p.value * (o[k] - z[k]) * (w @ others)
+    return out
+
+
+# Tables of the most recent model, so a reused Python worker builds them once.
+_TABLES: dict[tuple[LeafPath, ...], list[np.ndarray | None]] = {}
+
+
+def _leaf_tables(paths: Sequence[LeafPath]) -> list[np.ndarray | None]:
+    key = tuple(paths)
+    tables = _TABLES.get(key)
+    if tables is None:
+        tables = [
+            _leaf_table(p) if 0 < len(p.features) <= _MAX_TABLE_FEATURES else None for p in paths
+        ]
+        _TABLES.clear()
+        _TABLES[key] = tables
+    return tables
+
+
 def shap_matrix(x: np.ndarray, paths: Sequence[LeafPath], n_features: int) -> np.ndarray:
-    """SHAP values (rows x features) for a feature matrix ``x``."""
+    """SHAP values (rows x features) for a feature matrix ``x``.
+
+    Each row only needs, per leaf, the pattern of path features it satisfies;
+    the leaf's attributions for that pattern come from a table built once per
+    model.  Split tests are evaluated once per distinct (feature, threshold)
+    and shared by every leaf below them.
+    """
     rows = x.shape[0]
-    phi = np.zeros((rows, n_features))
-    for p in paths:
-        d = len(p.features)
-        if d == 0:
+    phi_t = np.zeros((n_features, rows))
+    tests: dict[tuple[int, float], np.ndarray] = {}
+
+    def at_most(feat: int, thr: float) -> np.ndarray:
+        key = (feat, thr)
+        hit = tests.get(key)
+        if hit is None:
+            hit = tests[key] = x[:, feat] <= thr
+        return hit
+
+    for p, table in zip(paths, _leaf_tables(paths)):
+        if not p.features:
             continue
-        o = np.ones((d, rows))
-        for k, (feat, splits) in enumerate(zip(p.features, p.splits)):
-            col = x[:, feat]
+        satisfied = []
+        for feat, splits in zip(p.features, p.splits):
+            passed = None
             for thr, left in splits:
-                o[k] *= (col <= thr) if left else (col > thr)
-        z = np.asarray(p.cover_fraction)[:, None]
-        nodes, weights = _GAUSS[(d + 1) // 2]
-        t = (nodes + 1.0) / 2.0
-        w = weights / 2.0
-        # factors[q, k, r] = t_q o_k(r) + (1 - t_q) z_k
-        factors = t[:, None, None] * o[None, :, :] + (1.0 - t)[:, None, None] * z[None, :, :]
-        for k in range(d):
-            others = np.prod(np.delete(factors, k, axis=1), axis=1) if d > 1 else np.ones((len(t), rows))
-            integral = w @ others
-            phi[:, p.features[k]] += p.value * (o[k] - z[k]) * integral
-    return phi
+                cond = at_most(feat, thr) if left else ~at_most(feat, thr)
+                passed = cond if passed is None else passed & cond
+            satisfied.append(passed)
+        if table is None:
+            contrib = _direct_leaf(p, np.array(satisfied, dtype=float))
+            for k, feat in enumerate(p.features):
+                phi_t[feat] += contrib[k]
+            continue
+        pattern = np.zeros(rows, dtype=np.int64)
+        for k, passed in enumerate(satisfied):
+            pattern |= passed.astype(np.int64) << k
+        for k, feat in enumerate(p.features):
+            phi_t[feat] += table[k][pattern]
+    return phi_t.T
 
 
 def shap_long(df: DataFrame, model: TreeEnsemble, keep_cols: Sequence[str],

@@ -161,3 +161,17 @@ def test_summary_ranks_and_null_correlation(spark):
     assert summary["avg_photos_qty"]["corr_value_shap"] is None
     off_path = [f for f in FEATURES if f not in ("is_delayed", "delivery_diff_days", "items_count")]
     assert [summary[f]["rank"] for f in off_path] == list(range(4, 10))
+
+
+def test_direct_evaluation_equals_tables(monkeypatch):
+    from parcelstat.operators import shap as shap_module
+
+    model = _random_model(21, trees=5, depth=5)
+    paths = leaf_paths(model)
+    x = np.random.default_rng(4).integers(0, 5, size=(60, len(FEATURES))).astype(float)
+    tabulated = shap_matrix(x, paths, len(FEATURES))
+    monkeypatch.setattr(shap_module, "_MAX_TABLE_FEATURES", 0)
+    shap_module._TABLES.clear()
+    direct = shap_matrix(x, paths, len(FEATURES))
+    shap_module._TABLES.clear()
+    assert direct == pytest.approx(tabulated, abs=1e-12)
