@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelstat.operators.skew import skew_safe_join
 from parcelstat.schemas import FEATURES
 
 ON_TIME, DELAYED = "on_time", "delayed"
@@ -41,14 +42,15 @@ def order_baskets(lines: DataFrame, products_clean: DataFrame) -> DataFrame:
     """Per order: lines with a known product, exact money sums and attribute sums.
 
     Lines whose product is unknown drop (inner join).  Money stays DECIMAL
-    until the caller casts it, so sums are exact.
+    until the caller casts it, so sums are exact.  One product can carry a
+    tenth of all lines, so the join is skew-safe (see :mod:`skew`).
     """
     p = products_clean.select(
         "product_id", "product_weight_g", "product_photos_qty", "product_description_length"
     )
+    lines = lines.select("order_id", "order_item_id", "product_id", "price", "freight_value")
     return (
-        lines.select("order_id", "product_id", "price", "freight_value")
-        .join(p, on="product_id", how="inner")
+        skew_safe_join(lines, p, "product_id", ["order_id", "order_item_id"])
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelstat.operators import cleaning, orders
+from parcelstat.operators.skew import skew_safe_join
 from parcelstat.operators.trees import TreeEnsemble
 from parcelstat.session import table_path
 from parcelstat.sources.tables import load_tables, read_table
@@ -54,11 +55,10 @@ def order_feature_rows(spark: SparkSession, data_dir: str, as_of: AsOf = None) -
 
 def order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (order_id, product_category) over lines with a known product."""
-    lines = tables(spark, data_dir, "order_lines")["order_lines"]
+    lines = tables(spark, data_dir, "order_lines")["order_lines"].select("order_id", "order_item_id", "product_id")
     prods = clean_products(spark, data_dir).select("product_id", "product_category")
-    return lines.select("order_id", "product_id").join(prods, "product_id", "inner").select(
-        "order_id", "product_category"
-    ).distinct()
+    joined = skew_safe_join(lines, prods, "product_id", ["order_id", "order_item_id"])
+    return joined.select("order_id", "product_category").distinct()
 
 
 def order_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
