@@ -38,6 +38,9 @@ class SplitFrames:
     n_validation: int
 
 
+# Training rows per partition when the partition count is derived from the data.
+ROWS_PER_TRAINING_PARTITION = 100_000
+
 _LOCK = threading.Lock()
 _SPLITS: dict[tuple, SplitFrames] = {}
 _FITS: dict[tuple, PipelineModel] = {}
@@ -54,8 +57,14 @@ def split_frames(spark: SparkSession, data_dir: str, as_of: AsOf = None, num_par
     with _LOCK:
         if key in _SPLITS:
             return _SPLITS[key]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     rows = hash_split(common.training_rows(spark, data_dir, as_of))
+    if num_partitions:
+        n = num_partitions
+    else:
+        # Size partitions to the data: the learner runs a few jobs per tree,
+        # and on small tables the task count, not the rows, sets the pace.
+        most = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        n = max(1, min(most, -(-rows.count() // ROWS_PER_TRAINING_PARTITION)))
     fixed = gbt.fixed_partitions(rows, "order_id", n, [*TRAINING_COLUMNS, "split"]).checkpoint(eager=True)
     counts = {r["split"]: r["n"] for r in fixed.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     frames = SplitFrames(
