@@ -28,3 +28,11 @@ def test_baskets_without_adaptive_skew_handling(spark, sf001):
         assert rows_of(order_baskets(lines, products).collect()) == expected
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", previous)
+
+
+def test_the_dominant_product_is_found(spark, sf01):
+    lines = common.tables(spark, sf01, "order_lines")["order_lines"]
+    top = lines.groupBy("product_id").count().orderBy("count", ascending=False).first()
+    share = top["count"] / lines.count()
+    if share > 0.05:
+        assert top["product_id"] in hot_keys(lines, "product_id", sample_fraction=0.2)
