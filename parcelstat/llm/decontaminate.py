@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,34 +140,52 @@ class Items:
                     yield int(starts[w[j]]), int(x[j]), int(edits[j])
 
 
+def item_blocks(benchmark: DataFrame, edits: float, least_words: int, walks: int, places: int, block_bytes: int) -> Iterator[Broadcast[Items]]:
+    """The distinct items of ``benchmark`` (item_id, text) in blocks of about ``block_bytes``, each sent to the tasks."""
+    items = benchmark.select("item_id", "text").distinct()
+    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
+    for k in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
+        ids = [-1 if x.item_id is None else x.item_id for x in rows]
+        yield benchmark.sparkSession.sparkContext.broadcast(Items.of(ids, [x.text for x in rows], edits, least_words, walks, places))
+
+
 def leaks(documents: DataFrame, benchmark: DataFrame, edits: float = 0.15, least_words: int = 8, walks: int = 24, places: int = 3, block_bytes: int = 8 << 20) -> DataFrame:
     """doc_id, item_id, first_word and edits for each item of ``benchmark`` (item_id, text) that occurs in a row of
     ``documents`` (doc_id, text) with at most ``edits`` changed, missing or further words per word of the item.
 
-    Items of under ``least_words`` words, null ones included, say too little to be found. The benchmark is sent to
-    the tasks in blocks of about ``block_bytes``, and the documents are read once for each. Null and empty texts have no leaks;
-    of repeated rows each has its own. Further columns are ignored. With the default ``walks``, over 99 % of the windows
-    with the most edits are found, and all verbatim ones.
+    Items of under ``least_words`` words, null ones included, say too little to be found; an item without id is -1. The
+    documents are read once for each block of the benchmark. Null and empty texts have no leaks; of repeated rows each has its
+    own. Further columns are ignored. With the default ``walks``, over 99 % of the windows with the most edits are found,
+    and all verbatim ones.
     """
-    spark = documents.sparkSession
-    items = benchmark.select("item_id", "text").distinct()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + total // block_bytes
     texts = documents.select("doc_id", "text")
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, item_id long, first_word long, edits long"
-    out = spark.createDataFrame([], schema)
-    for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
-        block = spark.sparkContext.broadcast(Items.of([-1 if x.item_id is None else x.item_id for x in rows], [x.text for x in rows], edits, least_words, walks, places))
 
-        def searched(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
+    def search(block: Broadcast[Items]) -> DataFrame:
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, "text"):
                 if found := list(block.value.found(batch["text"])):
                     text, *rest = map(pa.array, zip(*found, strict=True))
                     yield pa.RecordBatch.from_arrays([batch["doc_id"].take(text), *rest], ["doc_id", "item_id", "first_word", "edits"])
 
-        out = out.union(texts.mapInArrow(searched, schema)) if k else texts.mapInArrow(searched, schema)
-    return out
+        return texts.mapInArrow(rows, schema)
+
+    return reduce(DataFrame.union, map(search, item_blocks(benchmark, edits, least_words, walks, places, block_bytes)))
+
+
+def without_leaks(documents: DataFrame, benchmark: DataFrame, edits: float = 0.15, least_words: int = 8, walks: int = 24, places: int = 3, block_bytes: int = 8 << 20) -> DataFrame:
+    """The rows of ``documents`` (text and any others) that hold no item of ``benchmark``, unchanged; see :func:`leaks`."""
+
+    def filtered(rows: DataFrame, block: Broadcast[Items]) -> DataFrame:
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches, "text"):
+                leaked = {text for text, *_ in block.value.found(batch["text"])}
+                yield batch.filter(pa.array([i not in leaked for i in range(batch.num_rows)]))
+
+        return rows.mapInArrow(clean, rows.schema)
+
+    return reduce(filtered, item_blocks(benchmark, edits, least_words, walks, places, block_bytes), documents)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
