@@ -36,16 +36,18 @@ def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def walk_keys(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, walks: int, places: int, seed: int = 0) -> np.ndarray:
     """A key for each window (words from ``starts``, ``sizes`` many) and walk: the outputs in ``places`` sampled places.
 
-    A walk takes three steps for each word of the window; beyond its end the output is a fixed mark.
+    A walk takes two steps for each word on average, and beyond the window's end it only repeats a mark. The sampled places
+    lie in the first one and a half steps for each word, where hardly any walk has ended.
     """
     random = np.random.default_rng(seed)
     salts = random.integers(1, 2**63, walks, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     shares = np.sort(random.random((walks, places)), axis=1)
-    turns = random.integers(0, 2**64, (3 * int(sizes.max(initial=0)), walks), dtype=np.uint64)
-    steps = (shares[None] * (3 * sizes[:, None, None])).astype(np.int64)  # window, walk, place
+    steps = (shares[None] * (1.5 * sizes[:, None, None])).astype(np.int64)  # window, walk, place
+    count = int(1.5 * sizes.max(initial=0)) + 1
+    turns = random.integers(0, 2**64, (count, walks), dtype=np.uint64)
     keys = mixed(np.repeat(sizes.astype(np.uint64)[:, None], walks, 1) * salts)
     at = np.zeros((len(starts), walks), np.int64)
-    for step in range(3 * int(sizes.max(initial=0))):
+    for step in range(count):
         ended = at >= sizes[:, None]
         read = np.where(ended, np.uint64(0), words[np.minimum(starts[:, None] + at, len(words) - 1)])
         for k in range(places):
@@ -109,9 +111,7 @@ class Items:
             if size <= len(words):
                 near = np.flatnonzero(known[size:] - known[:-size] >= size - int(self.edits * size))
                 near = near[owner[near] == owner[near + size - 1]]
-                # Once more, with the words of the items of this size alone.
-                own = np.unique(self.words[self.starts[self.sizes == size][:, None] + np.arange(size)])
-                near = np.concatenate([x[_among(words[x[:, None] + np.arange(size)], own).sum(1) >= size - int(self.edits * size)] for x in np.split(near, range(_CHUNK, len(near), _CHUNK))])
+                near = np.concatenate([x[self._plausible(words[x[:, None] + np.arange(size)])] for x in np.split(near, range(_CHUNK, len(near), _CHUNK))])
                 windows.append(np.stack([near, np.full(len(near), size)]))
         starts, sizes = np.concatenate([*windows, np.zeros((2, 0), np.int64)], axis=1)
         best: dict[tuple[int, int], tuple[int, int]] = {}
@@ -122,6 +122,15 @@ class Items:
         for (text, item), (edits, start) in best.items():
             yield text, int(self.ids[item]), start - int(offsets[text]), edits
 
+    def _plausible(self, windows: np.ndarray) -> np.ndarray:
+        """Which windows can be within the edits of an item of their size: each edit brings in one word at most that no such
+        item has, and takes away one distinct word at most."""
+        size = windows.shape[1]
+        own = self.words[self.starts[self.sizes == size][:, None] + np.arange(size)]
+        distinct = lambda x: 1 + (np.diff(np.sort(x, axis=1), axis=1) != 0).sum(axis=1)
+        known = _among(windows, np.unique(own)).sum(axis=1)
+        return np.minimum(known - size, distinct(windows) - distinct(own).min()) >= -int(self.edits * size)
+
     def _close(self, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         keys = walk_keys(words, starts, sizes, self.walks, self.places).ravel()
         low, high = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
