@@ -3,7 +3,7 @@
 Jobs that must cut lineage or hand a table to a later step (stream sinks,
 checkpoints, trial tables) write under the folder the cluster names in
 ``spark.checkpoint.dir``.  That setting is read from the session; only a
-session without one (a laptop or a test) gets a private folder.
+local session without one (a laptop or a test) gets a private folder.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # State of streams (every request id seen, for one) may outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -49,9 +52,11 @@ def build_session(
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only when unset."""
+    """Return the shared checkpoint folder; a local session without one gets a private folder, a cluster an error."""
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not base:
         base = tempfile.mkdtemp(prefix="parcelstat-checkpoints-")
     if not sc.getCheckpointDir():

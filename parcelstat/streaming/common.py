@@ -11,6 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from parcelstat.session import scratch_path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 @dataclass(frozen=True)
 class StreamTarget:
     """Where a query writes (``output``) and keeps its progress (``checkpoint``)."""
@@ -25,10 +31,16 @@ class StreamTarget:
 
     @classmethod
     def resolve(cls, spark: SparkSession, label: str, output: str | None, checkpoint: str | None) -> "StreamTarget":
-        if output and checkpoint:
-            return cls(output, checkpoint)
-        fresh = cls.fresh(spark, label)
-        return cls(output or fresh.output, checkpoint or fresh.checkpoint)
+        """The target at the given paths; a missing one lies beside the other, so that a later run finds it and goes on.
+
+        An output without its checkpoint, or the reverse, is refused: the query would skip rows or mix two histories.
+        """
+        if not output and not checkpoint:
+            return cls.fresh(spark, label)
+        target = cls(output or f"{checkpoint.rstrip('/')}.output", checkpoint or f"{output.rstrip('/')}.checkpoint")
+        if path_exists(spark, target.output) != path_exists(spark, target.checkpoint):
+            raise ValueError(f"{target.output} and {target.checkpoint} don't belong together: only one of them exists")
+        return target
 
 
 def run_available(writer: DataStreamWriter, available_now: bool = True, timeout_seconds: float | None = None):

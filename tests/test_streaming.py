@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelstat.plans.analysis import cohort_score_means
@@ -89,3 +90,18 @@ def test_stream_with_generator_equals_batch(spark, sf001, scratch):
     streamed = spark.read.parquet(target.output)
     batch = score_batch(spark, sf001, generator_factory=template_drafter)
     assert rows_of(streamed.collect()) == rows_of(batch.collect())
+
+
+def test_second_run_with_the_same_output_goes_on(spark, sf001, scratch):
+    from parcelstat.streaming.requests import score_stream
+
+    data = os.path.join(scratch, "data")
+    os.makedirs(os.path.join(data, "risk_requests.parquet"))
+    whole = spark.read.parquet(f"{sf001}/risk_requests.parquet")
+    spark.read.parquet(f"{sf001}/booster_nodes.parquet").write.parquet(f"{data}/booster_nodes.parquet")
+    for part in (0, 1):
+        whole.where(F.col("request_id") % 2 == part).write.mode("append").parquet(f"{data}/risk_requests.parquet")
+        found = score_stream(spark, data, output_path=os.path.join(scratch, "answers")).count()
+        assert found == score_batch(spark, data).count() > 50 * (part + 1)
+    with pytest.raises(ValueError, match="belong together"):
+        score_stream(spark, data, output_path=os.path.join(scratch, "answers"), checkpoint_path=os.path.join(scratch, "other"))
