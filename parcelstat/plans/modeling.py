@@ -2,15 +2,15 @@
 
 The split is materialised once per input (a reliable checkpoint, so its
 partitions and row order are fixed and lineage is cut before the many
-training passes); a search over the same inputs runs once per session and
-is shared by the jobs that report on it.
+training passes).  Each job reads the tables anew and hands its split and
+search on explicitly.
 """
 
 from __future__ import annotations
 
-import threading
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,57 +38,29 @@ class SplitFrames:
     n_validation: int
 
 
-# Training rows per partition when the partition count is derived from the data.
+# Training rows per partition. Sampling in the learner depends on the partitions, so their
+# number follows from the rows alone and a model is the same on every cluster.
 ROWS_PER_TRAINING_PARTITION = 100_000
 
-_LOCK = threading.Lock()
-_SPLITS: dict[tuple, SplitFrames] = {}
-_FITS: dict[tuple, PipelineModel] = {}
-_SEARCHES: dict[tuple, gbt.SearchResult] = {}
-
-
-def _key(spark: SparkSession, data_dir: str, as_of: AsOf, *extra) -> tuple:
-    return (id(spark.sparkContext), data_dir, None if as_of is None else str(as_of), *extra)
-
 
 def split_frames(spark: SparkSession, data_dir: str, as_of: AsOf = None, num_partitions: int | None = None) -> SplitFrames:
     """Train and validation rows of the hash split, checkpointed with fixed partitions."""
-    key = _key(spark, data_dir, as_of, num_partitions)
-    with _LOCK:
-        if key in _SPLITS:
-            return _SPLITS[key]
-    rows = hash_split(common.training_rows(spark, data_dir, as_of))
-    if num_partitions:
-        n = num_partitions
-    else:
-        # Size partitions to the data: the learner runs a few jobs per tree,
-        # and on small tables the task count, not the rows, sets the pace.
-        most = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        n = max(1, min(most, -(-rows.count() // ROWS_PER_TRAINING_PARTITION)))
+    rows = hash_split(common.training_rows(spark, data_dir, as_of)).checkpoint(eager=True)
+    n = num_partitions or max(1, -(-rows.count() // ROWS_PER_TRAINING_PARTITION))
     fixed = gbt.fixed_partitions(rows, "order_id", n, [*TRAINING_COLUMNS, "split"]).checkpoint(eager=True)
     counts = {r["split"]: r["n"] for r in fixed.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    frames = SplitFrames(
+    return SplitFrames(
         train=fixed.where(F.col("split") == TRAIN).drop("split"),
         validation=fixed.where(F.col("split") == VALIDATION).drop("split"),
         n_train=int(counts.get(TRAIN, 0)),
         n_validation=int(counts.get(VALIDATION, 0)),
     )
-    with _LOCK:
-        _SPLITS[key] = frames
-    return frames
 
 
 def fitted_model(spark: SparkSession, data_dir: str, as_of: AsOf = None,
                  params: gbt.GbtParams = gbt.GbtParams()) -> PipelineModel:
-    """A model fitted on the train side with ``params`` (once per session and inputs)."""
-    key = _key(spark, data_dir, as_of, params)
-    with _LOCK:
-        if key in _FITS:
-            return _FITS[key]
-    model = gbt.fit(split_frames(spark, data_dir, as_of).train, params)
-    with _LOCK:
-        _FITS[key] = model
-    return model
+    """A model fitted on the train side with ``params``."""
+    return gbt.fit(split_frames(spark, data_dir, as_of).train, params)
 
 
 def save_model(model: PipelineModel, path: str) -> str:
@@ -101,7 +73,9 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """Load a saved pipeline; a missing path fails before any data is read."""
     try:
         spark.read.text(f"{path.rstrip('/')}/metadata").limit(1).collect()
-    except Exception as err:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise ModelNotFoundError(f"no saved model at {path}") from err
     return PipelineModel.load(path)
 
@@ -113,11 +87,11 @@ def gbt_train(spark: SparkSession, data_dir: str, as_of: AsOf = None,
     The fitted model is kept (saved to ``model_path`` when given) for scoring
     and explanation.
     """
-    model = fitted_model(spark, data_dir, as_of, params)
+    split = split_frames(spark, data_dir, as_of)
+    model = gbt.fit(split.train, params)
     if model_path:
         save_model(model, model_path)
-    validation = split_frames(spark, data_dir, as_of).validation
-    return gbt.positive_probability(model, validation).select("order_id", "is_low_rating", "probability")
+    return gbt.positive_probability(model, split.validation).select("order_id", "is_low_rating", "probability")
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, as_of: AsOf = None, model_path: str | None = None,
@@ -132,24 +106,15 @@ def model_roundtrip(spark: SparkSession, data_dir: str, as_of: AsOf = None, mode
     return after.select("order_id", "probability_before", "probability_after")
 
 
-def search(spark: SparkSession, data_dir: str, as_of: AsOf = None, trials: int = 10, seed: int = 42,
-           parallelism: int = 10) -> gbt.SearchResult:
-    """The random search over the split (run once per session and inputs)."""
-    key = _key(spark, data_dir, as_of, trials, seed)
-    with _LOCK:
-        if key in _SEARCHES:
-            return _SEARCHES[key]
-    split = split_frames(spark, data_dir, as_of)
-    result = gbt.random_search(split.train, split.validation, gbt.draw_trials(trials, seed), parallelism)
-    with _LOCK:
-        _SEARCHES[key] = result
-    return result
+def search(split: SplitFrames, trials: int = 10, seed: int = 42, parallelism: int = 10) -> gbt.SearchResult:
+    """The random search over the split."""
+    return gbt.random_search(split.train, split.validation, gbt.draw_trials(trials, seed), parallelism)
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, as_of: AsOf = None, trials: int = 10,
                           seed: int = 42, output_path: str | None = None) -> DataFrame:
     """Ten-trial random search scored by exact validation AUC; the trials table is written."""
-    result = search(spark, data_dir, as_of, trials, seed)
+    result = search(split_frames(spark, data_dir, as_of), trials, seed)
     path = output_path or scratch_path(spark, "search-trials")
     result.frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -157,18 +122,15 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, as_of: AsOf = None
 
 def best_trial(spark: SparkSession, data_dir: str, as_of: AsOf = None, model_path: str | None = None,
                trials: int = 10, seed: int = 42) -> DataFrame:
-    """The best trial (ties: lowest number), its model saved, with AUC and split sizes.
-
-    Fitting the best parameters again on the same checkpointed split with the
-    same seed gives the same model, so the trial's fitted model is the refit.
-    """
-    result = search(spark, data_dir, as_of, trials, seed)
+    """The best trial (ties: lowest number), refit on the train side and saved, with the refit's AUC and the split sizes."""
     split = split_frames(spark, data_dir, as_of)
+    result = search(split, trials, seed)
     best = result.best_index
-    save_model(result.models[best], model_path or scratch_path(spark, "best-model"))
     p = result.trials[best]
+    model = gbt.fit(split.train, p)
+    save_model(model, model_path or scratch_path(spark, "best-model"))
     row = [(best, p.n_estimators, p.max_depth, p.learning_rate, p.subsample, p.colsample_bytree,
-            result.aucs[best], split.n_train, split.n_validation)]
+            gbt.validation_auc(model, split.validation), split.n_train, split.n_validation)]
     schema = ("trial int, n_estimators int, max_depth int, learning_rate double, subsample double, "
               "colsample_bytree double, roc_auc double, n_train bigint, n_validation bigint")
     return spark.createDataFrame(row, schema)
@@ -185,10 +147,10 @@ def train_and_explain(spark: SparkSession, data_dir: str, as_of: AsOf = None, ou
     with ``is_best``.
     """
     out = (output_dir or scratch_path(spark, "train-and-explain")).rstrip("/")
-    result = search(spark, data_dir, as_of, trials, seed)
     split = split_frames(spark, data_dir, as_of)
+    result = search(split, trials, seed)
     best = result.best_index
-    model = result.models[best]
+    model = gbt.fit(split.train, result.trials[best])
     save_model(model, model_path or f"{out}/model")
 
     trials_df = result.frame(spark).withColumn("is_best", F.col("trial") == F.lit(best))
@@ -211,7 +173,7 @@ def train_and_explain(spark: SparkSession, data_dir: str, as_of: AsOf = None, ou
         F.lit(p.learning_rate).alias("learning_rate"),
         F.lit(p.subsample).alias("subsample"),
         F.lit(p.colsample_bytree).alias("colsample_bytree"),
-        F.lit(result.aucs[best]).cast("double").alias("roc_auc"),
+        F.lit(gbt.validation_auc(model, split.validation)).cast("double").alias("roc_auc"),
         F.col("p_value_mann_whitney").alias("mann_whitney_p_value"),
         F.lit(split.n_train).cast("long").alias("n_train"),
         F.lit(split.n_validation).cast("long").alias("n_validation"),
