@@ -56,7 +56,9 @@ def with_request_checks(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Append ``is_valid``, ``errors`` and the nine parsed doubles (NULL when invalid)."""
     body = F.col(body_col)
     names = F.array(*[F.lit(n) for n in FEATURES])
-    parsed = df.select("*", F.from_json(body, "map<string,string>").alias(_FIELDS))
+    # As the only element of an array, a body can't be followed by other text or by a second object.
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    parsed = df.select("*", F.when(F.size(listed) == 1, F.get(listed, F.lit(0))).alias(_FIELDS))
     fields = parsed.select("*", F.transform(names, lambda n: _parse_field(F.col(_FIELDS), n)).alias(_PARSED))
     errors = (
         F.when(body.isNull(), F.array(F.lit("body is NULL")))

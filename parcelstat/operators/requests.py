@@ -16,21 +16,17 @@ from parcelstat.operators.trees import TreeEnsemble
 HIGH_RISK_THRESHOLD = 0.5
 
 # Fixed texts of the retention route.
-NO_ACTION_TEXT = "Low-risk customer: no retention action needed."
-NOT_CONFIGURED_TEXT = "No text generator is configured; set one up to draft retention offers."
-GENERATION_FAILED_TEXT = "A retention offer could not be drafted automatically; follow up by hand."
-
-DEFAULT_PROMPT_TEMPLATE = (
-    "You look after customer retention for an online marketplace. The risk model puts this "
-    "customer's chance of a 1-2 star review at {probability_percent}.\n"
-    "Context:\n"
-    "- Last delivery took {actual_delivery_days} days (delayed: {is_delayed})\n"
-    "- Difference from the estimated delivery: {delivery_diff_days} days\n"
-    "- Items in the order: {items_count}\n"
-    "- Order value: {total_order_value} (freight: {total_freight_value})\n"
-    "Write a short (2-3 sentences), personal and empathetic message offering a dedicated "
-    "compensation or discount that encourages the customer to buy again."
-)
+NO_ACTION_TEXT = "No message planned: the order is likely to be rated well."
+NOT_CONFIGURED_TEXT = "Message pending: this job ran without a text generator."
+GENERATION_FAILED_TEXT = "Message pending: drafting failed, see the error column."
+
+DEFAULT_PROMPT_TEMPLATE = """Draft a note to a buyer who may be unhappy with an order.
+
+Basket: {items_count} item(s) for {total_order_value}, plus {total_freight_value} for shipping.
+Journey: {actual_delivery_days} days, {delivery_diff_days} against the promised date (negative is early); delayed: {is_delayed}.
+Estimated risk of a poor rating: {probability_percent}.
+
+Apologise only if the parcel was late. Name one gesture that fits the basket, and stay under 60 words."""
 
 PROMPT_FIELDS = (
     "probability_percent", "actual_delivery_days", "is_delayed", "delivery_diff_days",
@@ -67,10 +63,9 @@ def _number_text(c: Column, whole: bool) -> Column:
     if whole:
         # Whole values print without a fraction; beyond the long range as plain text.
         return F.coalesce(c.try_cast("long").cast("string"), c.cast("string"))
-    # Plain notation: Spark prints large doubles in scientific notation otherwise.
-    return F.when(F.abs(c) < F.lit(1e7), c.cast("string")).otherwise(
-        F.format_number(c, 2)
-    )
+    # Decimals print in plain notation, doubles from 1e7 or below 1e-3 would not; one fraction digit stays.
+    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when((c == 0) | (F.abs(c) >= 1e-9), F.coalesce(plain, c.cast("string"))).otherwise(c.cast("string"))
 
 
 def fill_template(template: str, values: dict[str, Column]) -> Column:

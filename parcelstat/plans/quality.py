@@ -44,7 +44,7 @@ def order_status_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_status",
         "orders",
         (s == F.lit("delivered")).alias("kept"),
-        ((F.lower(F.trim(s)) == F.lit("delivered")) & (s != F.lit("delivered"))).alias("near_delivered"),
+        ((F.lower(F.regexp_replace(s, r"^\s+|\s+$", "")) == F.lit("delivered")) & (s != F.lit("delivered"))).alias("near_delivered"),
     )
 
 

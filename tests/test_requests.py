@@ -145,3 +145,17 @@ def test_quarantine_and_offers_on_tables(spark, sf001, scratch):
     high = plans.score_batch(spark, sf001).where("status = 'success' AND is_high_risk").count()
     assert len(offers) == high
     assert all(r["retention_strategy"] and r["retention_strategy"] == r["retention_strategy"].strip() for r in offers)
+
+
+def test_prompt_prints_numbers_plainly(spark):
+    bodies = {2: (_body(is_delayed=1, delivery_diff_days=5.0, total_order_value=12345678.912, total_freight_value=0.0001), True)}
+    scored = req.score_requests(req.validate_requests(_requests(spark, bodies)), _model())
+    prompt = req.retention_prompts(scored).first()["prompt"]
+    assert " 12345678.912," in prompt and " 0.0001 " in prompt
+
+
+def test_body_is_exactly_one_json_object(spark):
+    good = _body()
+    bodies = {1: (good, True), 2: (good + " trailing", False), 3: (good + good, False), 4: (f"{good},{good}", False), 5: (good.replace('"', "'"), False), 6: (f"[{good}]", False), 7: (f" {good}\n", True)}
+    out = {r["request_id"]: r["is_valid"] for r in req.validate_requests(_requests(spark, bodies)).collect()}
+    assert out == {k: valid for k, (_, valid) in bodies.items()}
