@@ -6,8 +6,7 @@ Two texts link when they share ``percent`` % of the union of their shingles. The
 2. Shingles are ordered from rare to frequent. Linked sets must share one of their first shingles, so only these are
    indexed. The order comes from a table of counts over all texts, of fixed size.
 3. An index list holds sets by size and position. A block of a list is skipped when sizes or positions alone rule out
-   a link with another block; what remains is compared by 512-bit parity sketches, which bound the difference of two sets
-   from below. Survivors form groups of sets that may be linked.
+   a link with another block; what remains is compared by parity sketches, which bound the difference of two sets from below. Survivors form groups of sets that may be linked.
 4. In each group the overlaps of one set with all others are counted. Those of a very similar set are derived from
    them by the few shingles in which both differ, and sets that are already connected need no further look.
 
@@ -30,7 +29,7 @@ from parcelstat.session import ensure_checkpoint_dir, table_path
 #: Counters of the frequency table (4 MB) and their number in one row.
 _COUNTERS, _PART = 1 << 20, 1 << 13
 #: Sets of one index list, and shingles of one group, that a task compares at once.
-LIST_BLOCK, GROUP_BLOCK = 8_000, 1_000_000
+LIST_BLOCK, GROUP_BLOCK = 8_000, 3_000_000
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
@@ -68,9 +67,16 @@ def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
-    """512 bits; each is the parity of the shingles that fall on it, so two sets differ in at least as many shingles as
-    their sketches in bits."""
-    return np.packbits(np.bincount((shingles & np.uint64(511)).astype(np.int64), minlength=512).astype(np.uint8) & 1).tobytes()
+    """Bits that each are the parity of the shingles that fall on them, so two sets differ in at least as many shingles as
+    their sketches in bits. There are at least 512, and about one for each shingle."""
+    bits = max(512, 1 << (len(shingles) // 2).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def _folded(sketch: bytes, size: int) -> np.ndarray:
+    """A sketch as it would be with ``size`` bytes; a shorter one is filled up and must not be used."""
+    words = np.frombuffer(sketch, np.uint64)
+    return np.bitwise_xor.reduce(words.reshape(-1, size // 8)) if len(sketch) >= size else np.zeros(size // 8, np.uint64)
 
 
 def _class_of(shingles: np.ndarray) -> int:
@@ -79,7 +85,7 @@ def _class_of(shingles: np.ndarray) -> int:
 
 
 def described(texts: DataFrame, width: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """Per text (doc_id, text): doc_id, its class of equal sets, the set's size, its first shingles and its sketch."""
+    """Per text (doc_id, text, row): doc_id, row, its class of equal sets, the set's size, its first shingles and its sketch."""
     shared = texts.sparkSession.sparkContext.broadcast(frequencies)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,13 +99,13 @@ def described(texts: DataFrame, width: int, percent: int, frequencies: np.ndarra
                 firsts.append(_signed(x[np.lexsort((x, counts[_counter(x)]))[:most]]))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch["doc_id"].cast(pa.int64()), pa.array([_class_of(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
+                    batch["doc_id"].cast(pa.int64()), batch["row"], pa.array([_class_of(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
                     pa.ListArray.from_arrays(np.cumsum([0, *map(len, firsts)]).astype(np.int32), np.concatenate([*firsts, np.zeros(0, np.int64)])), pa.array([_sketch(x) for x in sets], pa.binary()),
                 ],
-                ["doc_id", "class", "size", "firsts", "sketch"],
+                ["doc_id", "row", "class", "size", "firsts", "sketch"],
             )
 
-    return texts.select("doc_id", "text").mapInArrow(rows, "doc_id long, class long, size long, firsts array<long>, sketch binary")
+    return texts.select("doc_id", "text", "row").mapInArrow(rows, "doc_id long, row long, class long, size long, firsts array<long>, sketch binary")
 
 
 def _most_apart(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -131,7 +137,10 @@ def _list_edges(percent: int) -> Callable[[pa.Table], pa.Table]:
     def compared(rows: pa.Table) -> pa.Table:
         order = np.lexsort((rows["position"].to_numpy(), rows["size"].to_numpy()))
         classes, size, position = (rows[c].to_numpy()[order] for c in ("class", "size", "position"))
-        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(-1, 8)[order]
+        held = rows["sketch"].to_pylist()
+        held = [held[k] for k in order.tolist()]
+        # The sets after a set are no smaller, so their sketches can be folded to its size.
+        sketches = {n: np.stack([_folded(x, n) for x in held]) for n in {len(x) for x in held}}
         parents = np.arange(len(size))
         for i in range(len(size) - 1):
             # Sorted by size: all sets from `end` on are too large for set i and are skipped as one block.
@@ -141,6 +150,7 @@ def _list_edges(percent: int) -> Callable[[pa.Table], pa.Table]:
             before, after = np.abs(position[k] - position[i]), np.abs((size[k] - position[k]) - (size[i] - position[i]))
             most = _most_apart(size[k], size[i], percent)
             k, most = k[(near := before + after <= most)], most[near]
+            sketch = sketches[len(held[i])]
             _joined(parents, i, k[np.bitwise_count(sketch[k] ^ sketch[i]).sum(axis=1) <= most])
         return _edges(classes, parents)
 
@@ -178,12 +188,12 @@ def _overlaps(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
             yield i, known + holders(more) - holders(less)
 
 
-def _group_edges(percent: int) -> Callable[[pa.Table], pa.Table]:
+def _group_edges(width: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     """Of one group or two of its blocks: enough links, each exact, to connect all linked sets."""
 
     def compared(rows: pa.Table) -> pa.Table:
         classes = rows["class"].to_numpy()
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]]
+        sets = shingle_sets(rows["text"].combine_chunks(), width)
         size, parents = np.array([len(x) for x in sets]), np.arange(len(sets))
         for i, overlap in _overlaps(sets):
             _joined(parents, i, np.flatnonzero(100 * overlap >= percent * (size + size[i] - overlap)))
@@ -213,9 +223,9 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     docs = described(texts, width, percent, shingle_frequencies(texts, width)).checkpoint()
-    classes = docs.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("firsts").alias("firsts"), F.first("sketch").alias("sketch"))
+    classes = docs.where("size > 0").groupBy("class").agg(F.min("row").alias("row"), F.first("size").alias("size"), F.first("firsts").alias("firsts"), F.first("sketch").alias("sketch"))
     index = classes.select("class", "size", F.posexplode("firsts").alias("position", "shingle"))
     alike = Window.partitionBy("shingle")
     lists = index.select("*", F.count("*").over(alike).alias("n"), F.sum(F.xxhash64("class").cast("decimal(20,0)")).over(alike).alias("members")).where("n > 1")
@@ -225,19 +235,13 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
     maybe = _in_blocks(lists, "list", F.col("n") / LIST_BLOCK).select("blocks", "class", "size", "position", "sketch").groupBy("blocks").applyInArrow(_list_edges(percent), "a long, b long")
     groups = components(maybe).checkpoint()
     groups = groups.selectExpr("node as class", "root as `group`").union(groups.selectExpr("root", "root").distinct())
-    sizes = classes.select("class", "doc_id", "size").join(groups, "class")
+    sizes = classes.select("class", "row", "size").join(groups, "class")
     total = sizes.groupBy("group").agg(F.sum("size").alias("total"))
-    candidates = sizes.join(total, "group").checkpoint()
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            found = shingle_sets(batch["text"], width)
-            yield pa.RecordBatch.from_pydict({"class": pa.array([_class_of(x) for x in found], pa.int64()), "shingles": pa.array([x.tobytes() for x in found], pa.binary())})
+    candidates = sizes.join(total, "group").select("row", "class", "group", "total")
 
-    wanted = candidates.select(F.col("doc_id").alias("wanted"))
-    held = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").mapInArrow(sets, "class long, shingles binary")
-    members = candidates.join(held.dropDuplicates(["class"]), "class")
-    links = _in_blocks(members, "group", F.col("total") / GROUP_BLOCK).select("blocks", "class", "shingles").groupBy("blocks").applyInArrow(_group_edges(percent), "a long, b long")
+    # Texts are smaller than their sets, so these are made where they are compared.
+    members = texts.select("row", "text").join(candidates, "row")
+    links = _in_blocks(members, "group", F.col("total") / GROUP_BLOCK).select("blocks", "class", "text").groupBy("blocks").applyInArrow(_group_edges(width, percent), "a long, b long")
     found = components(links)
     labelled = docs.select("doc_id", "class", "size").join(found, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class"))
     least = labelled.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
