@@ -114,6 +114,20 @@ def positive_probability(model: PipelineModel, df: DataFrame, out_col: str = "pr
     return scored.select(*keep, p.alias(out_col))
 
 
+def with_probability(model: PipelineModel | TreeEnsemble, df: DataFrame, out_col: str = "probability") -> DataFrame:
+    """Append the probability of label 1 by a fitted pipeline or a tree ensemble; a missing input counts as 0.
+
+    A pipeline walks its trees in the JVM, so its size does not matter to the planner.
+    """
+    row, inputs = F.struct("*").alias("__row"), [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in FEATURES]
+    packed = df.select(row, *inputs)
+    if isinstance(model, TreeEnsemble):
+        scored = model.score(packed, "__margin", "__probability")
+    else:
+        scored = positive_probability(model, packed, "__probability")
+    return scored.select("__row.*", F.col("__probability").alias(out_col))
+
+
 def validation_auc(model: PipelineModel, validation: DataFrame) -> float | None:
     row = roc_auc(positive_probability(model, validation)).first()
     return None if row is None else row["roc_auc"]

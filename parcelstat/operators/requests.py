@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterator, Sequence
 from string import Formatter
 
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelstat.functions.requests import with_request_checks
+from parcelstat.operators.gbt import with_probability
 from parcelstat.operators.trees import TreeEnsemble
 
 HIGH_RISK_THRESHOLD = 0.5
@@ -39,15 +41,12 @@ def validate_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
     return with_request_checks(requests, body_col)
 
 
-def score_requests(validated: DataFrame, model: TreeEnsemble) -> DataFrame:
+def score_requests(validated: DataFrame, model: TreeEnsemble | PipelineModel) -> DataFrame:
     """Append ``probability`` (unrounded), ``churn_probability`` (4 decimals, half up)
     and ``is_high_risk`` (unrounded probability >= 0.5); NULL for invalid rows."""
-    valid = F.col("is_valid")
-    scored = model.score(validated, "__margin", "__probability", {f: F.col(f) for f in model.features})
-    p = F.when(valid, F.col("__probability"))
+    scored = with_probability(model, validated)
     return (
-        scored.withColumn("probability", p)
-        .drop("__margin", "__probability")
+        scored.withColumn("probability", F.when(F.col("is_valid"), F.col("probability")))
         .withColumn("churn_probability", F.round(F.col("probability"), 4))
         .withColumn("is_high_risk", F.col("probability") >= F.lit(HIGH_RISK_THRESHOLD))
     )
@@ -158,15 +157,20 @@ def attach_retention(
         "retention_strategy",
         F.when(F.col("is_valid"), F.lit(NO_ACTION_TEXT)).otherwise(F.lit(None).cast("string")),
     ).withColumn("error", validation_error)
-    risky = scored.where(high).withColumn(
+    return rest.unionByName(drafted_messages(scored, generator_factory, template))
+
+
+def drafted_messages(scored: DataFrame, generator_factory: Callable[[], Generator],
+                     template: str = DEFAULT_PROMPT_TEMPLATE) -> DataFrame:
+    """The valid high-risk rows with the generator's text as ``retention_strategy``, or a fixed text and the ``error``."""
+    risky = scored.where(F.col("is_valid") & F.col("is_high_risk")).withColumn(
         "prompt", fill_template(template, prompt_values(F.col("probability")))
     )
     out_schema = T.StructType(
         [f for f in risky.schema.fields if f.name != "prompt"]
         + [T.StructField("retention_strategy", T.StringType()), T.StructField("error", T.StringType())]
     )
-    drafted = risky.mapInPandas(_generate_partition(generator_factory), out_schema)
-    return rest.unionByName(drafted)
+    return risky.mapInPandas(_generate_partition(generator_factory), out_schema)
 
 
 RESPONSE_COLUMNS: Sequence[str] = (

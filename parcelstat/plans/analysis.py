@@ -354,8 +354,8 @@ def late_rate_by_category(spark: SparkSession, data_dir: str, as_of: AsOf = None
     )
 
 
-def repeat_purchase_after_delay(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Repeat-purchase rate of buyers by the delay of their first delivered order.
+def _repeat_rates(spark: SparkSession, data_dir: str, as_of: AsOf, by: list[str]) -> DataFrame:
+    """Repeat-purchase rate of buyers by columns of their first delivered order's customer row and its delay.
 
     One aggregation per buyer finds the first delivered order (minimum of
     (purchase time, order id)) and the latest purchase of any status; both
@@ -363,17 +363,16 @@ def repeat_purchase_after_delay(spark: SparkSession, data_dir: str, as_of: AsOf
     map-side instead of being collected into one task.
     """
     t = common.tables(spark, data_dir, "shop_orders", "shoppers")
-    o = t["shop_orders"]
-    buyers = t["shoppers"].select("customer_id", "customer_unique_id")
+    buyers = t["shoppers"].select("customer_id", "customer_unique_id", *by)
     flag = delay_flag(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date"), as_of)
-    rows = o.join(buyers, "customer_id", "inner").select(
+    rows = t["shop_orders"].join(buyers, "customer_id", "inner").select(
         "customer_unique_id",
         F.col("order_purchase_timestamp").alias("purchase_time"),
         F.when(
             F.col("order_status") == F.lit("delivered"),
             F.struct(
                 F.col("order_purchase_timestamp").alias("t"), F.col("order_id").alias("id"),
-                flag.cast("int").alias("is_delayed"),
+                flag.cast("int").alias("is_delayed"), *by,
             ),
         ).alias("delivered"),
     )
@@ -381,13 +380,24 @@ def repeat_purchase_after_delay(spark: SparkSession, data_dir: str, as_of: AsOf
         F.min("delivered").alias("first"), F.max("purchase_time").alias("last_purchase")
     ).where(F.col("first").isNotNull())
     cohorts = per_buyer.select(
+        *[F.col("first")[c].alias(c) for c in by],
         orders_op.cohort_of(F.col("first.is_delayed")).alias("cohort"),
         (F.col("last_purchase") > F.col("first.t")).alias("repeats"),
     )
-    agg = cohorts.groupBy("cohort").agg(
+    agg = cohorts.groupBy(*by, "cohort").agg(
         F.count(F.lit(1)).alias("buyers"), F.count(F.when(F.col("repeats"), 1)).alias("repeat_buyers")
     )
-    return agg.select("cohort", "buyers", "repeat_buyers", (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_rate"))
+    return agg.select(*by, "cohort", "buyers", "repeat_buyers", (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_rate"))
+
+
+def repeat_purchase_after_delay(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Repeat-purchase rate of buyers by the delay of their first delivered order."""
+    return _repeat_rates(spark, data_dir, as_of, [])
+
+
+def repeat_rate_by_state(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Repeat-purchase rate by the delay of the first delivered order and the state it went to."""
+    return _repeat_rates(spark, data_dir, as_of, ["customer_state"])
 
 
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str, as_of: AsOf = None,

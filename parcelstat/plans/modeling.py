@@ -19,6 +19,7 @@ from parcelstat.operators import gbt
 from parcelstat.operators.orders import TRAINING_COLUMNS
 from parcelstat.operators.shap import shap_long, shap_summary
 from parcelstat.operators.split import TRAIN, VALIDATION, hash_split
+from parcelstat.operators.trees import TreeEnsemble
 from parcelstat.plans import common
 from parcelstat.plans.analysis import delay_impact_report
 from parcelstat.plans.common import AsOf
@@ -80,6 +81,11 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def scoring_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel | TreeEnsemble:
+    """The trained model saved at ``model_path``, or without a path the stored node table."""
+    return load_model(spark, model_path) if model_path else common.stored_model(spark, data_dir)
+
+
 def gbt_train(spark: SparkSession, data_dir: str, as_of: AsOf = None,
               params: gbt.GbtParams = gbt.GbtParams(), model_path: str | None = None) -> DataFrame:
     """Fit on the train side and return the validation rows with the model's probability.
@@ -111,6 +117,23 @@ def search(split: SplitFrames, trials: int = 10, seed: int = 42, parallelism: in
     return gbt.random_search(split.train, split.validation, gbt.draw_trials(trials, seed), parallelism)
 
 
+@dataclass
+class Tuned:
+    """A search, its best trial, and the model that was fitted again with that trial's parameters."""
+
+    result: gbt.SearchResult
+    best: int
+    params: gbt.GbtParams
+    model: PipelineModel
+
+
+def tuned(split: SplitFrames, trials: int = 10, seed: int = 42) -> Tuned:
+    """Search over the split and refit the best trial (ties: lowest number) on the train side."""
+    result = search(split, trials, seed)
+    params = result.trials[result.best_index]
+    return Tuned(result, result.best_index, params, gbt.fit(split.train, params))
+
+
 def hyperparameter_search(spark: SparkSession, data_dir: str, as_of: AsOf = None, trials: int = 10,
                           seed: int = 42, output_path: str | None = None) -> DataFrame:
     """Ten-trial random search scored by exact validation AUC; the trials table is written."""
@@ -124,10 +147,8 @@ def best_trial(spark: SparkSession, data_dir: str, as_of: AsOf = None, model_pat
                trials: int = 10, seed: int = 42) -> DataFrame:
     """The best trial (ties: lowest number), refit on the train side and saved, with the refit's AUC and the split sizes."""
     split = split_frames(spark, data_dir, as_of)
-    result = search(split, trials, seed)
-    best = result.best_index
-    p = result.trials[best]
-    model = gbt.fit(split.train, p)
+    found = tuned(split, trials, seed)
+    best, p, model = found.best, found.params, found.model
     save_model(model, model_path or scratch_path(spark, "best-model"))
     row = [(best, p.n_estimators, p.max_depth, p.learning_rate, p.subsample, p.colsample_bytree,
             gbt.validation_auc(model, split.validation), split.n_train, split.n_validation)]
@@ -148,12 +169,11 @@ def train_and_explain(spark: SparkSession, data_dir: str, as_of: AsOf = None, ou
     """
     out = (output_dir or scratch_path(spark, "train-and-explain")).rstrip("/")
     split = split_frames(spark, data_dir, as_of)
-    result = search(split, trials, seed)
-    best = result.best_index
-    model = gbt.fit(split.train, result.trials[best])
+    found = tuned(split, trials, seed)
+    best, p, model = found.best, found.params, found.model
     save_model(model, model_path or f"{out}/model")
 
-    trials_df = result.frame(spark).withColumn("is_best", F.col("trial") == F.lit(best))
+    trials_df = found.result.frame(spark).withColumn("is_best", F.col("trial") == F.lit(best))
     trials_df.coalesce(1).write.mode("overwrite").parquet(f"{out}/trials")
 
     ensemble = gbt.ensemble_of(spark, model)
@@ -164,7 +184,6 @@ def train_and_explain(spark: SparkSession, data_dir: str, as_of: AsOf = None, ou
         f"{out}/shap_summary"
     )
 
-    p = result.trials[best]
     report = delay_impact_report(spark, data_dir, as_of).select("p_value_mann_whitney")
     metrics = report.select(
         F.lit(best).alias("best_trial"),
@@ -180,3 +199,16 @@ def train_and_explain(spark: SparkSession, data_dir: str, as_of: AsOf = None, ou
     )
     metrics.write.mode("overwrite").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/trials")
+
+
+def explained(spark: SparkSession, model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Per row and feature of ``rows``: the feature's SHAP attribution in log-odds and the row's probability."""
+    scored = gbt.positive_probability(model, rows)
+    shap = shap_long(scored, gbt.ensemble_of(spark, model), ["order_id", "probability"])
+    return shap.select("order_id", "feature", "feature_value", "shap_value", "base_value", "probability")
+
+
+def shap_values_trained(spark: SparkSession, data_dir: str, as_of: AsOf = None, trials: int = 10, seed: int = 42) -> DataFrame:
+    """Why a newly trained model rates each validation row as it does: nine SHAP attributions per row."""
+    split = split_frames(spark, data_dir, as_of)
+    return explained(spark, tuned(split, trials, seed).model, split.validation)

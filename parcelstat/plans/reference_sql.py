@@ -9,60 +9,52 @@ depends on training have no entry.
 
 from __future__ import annotations
 
-# Delivered orders with whole-day delivery time, deviation and delay flag.
+_MEASURES = (
+    "product_name_lenght", "product_description_lenght", "product_photos_qty", "product_weight_g",
+    "product_length_cm", "product_height_cm", "product_width_cm",
+)
+
+# An order is late if it arrived after the estimate, or hasn't arrived and today is after it.
 CLEANED_ORDERS_SQL = """
-SELECT order_id, customer_id, order_status,
-  order_purchase_timestamp AS purchase_time,
-  order_delivered_customer_date AS delivered_to_customer_time,
-  order_estimated_delivery_date AS estimated_delivery_time,
-  date_sub('day', order_purchase_timestamp, order_delivered_customer_date) AS actual_delivery_days,
-  CAST(CASE
-    WHEN order_delivered_customer_date > order_estimated_delivery_date THEN 1
-    WHEN order_delivered_customer_date IS NULL
-         AND order_estimated_delivery_date < CAST(CURRENT_DATE AS TIMESTAMP) THEN 1
-    ELSE 0 END AS INTEGER) AS is_delayed,
-  date_sub('day', order_estimated_delivery_date, order_delivered_customer_date) AS delivery_diff_days
-FROM shop_orders
-WHERE order_status = 'delivered'
-"""
-
-# Products with an English category and NULL attributes set to zero.
-CLEANED_PRODUCTS_SQL = """
-SELECT p.product_id,
-  COALESCE(t.product_category_name_english, p.product_category_name, 'unknown') AS product_category,
-  CAST(COALESCE(p.product_name_lenght, 0) AS INTEGER) AS product_name_length,
-  CAST(COALESCE(p.product_description_lenght, 0) AS INTEGER) AS product_description_length,
-  CAST(COALESCE(p.product_photos_qty, 0) AS INTEGER) AS product_photos_qty,
-  CAST(COALESCE(p.product_weight_g, 0) AS INTEGER) AS product_weight_g,
-  CAST(COALESCE(p.product_length_cm, 0) AS INTEGER) AS product_length_cm,
-  CAST(COALESCE(p.product_height_cm, 0) AS INTEGER) AS product_height_cm,
-  CAST(COALESCE(p.product_width_cm, 0) AS INTEGER) AS product_width_cm
-FROM products p
-LEFT JOIN category_names t ON p.product_category_name = t.product_category_name
+WITH delivered AS (
+  SELECT order_id, customer_id, order_status, order_purchase_timestamp AS purchase_time,
+    order_delivered_customer_date AS delivered_to_customer_time, order_estimated_delivery_date AS estimated_delivery_time
+  FROM shop_orders WHERE order_status = 'delivered'
+)
+SELECT *,
+  date_sub('day', purchase_time, delivered_to_customer_time) AS actual_delivery_days,
+  COALESCE(COALESCE(delivered_to_customer_time, CURRENT_DATE::TIMESTAMP) > estimated_delivery_time, FALSE)::INTEGER AS is_delayed,
+  date_sub('day', estimated_delivery_time, delivered_to_customer_time) AS delivery_diff_days
+FROM delivered
+"""
+
+CLEANED_PRODUCTS_SQL = f"""
+WITH english AS (SELECT product_category_name, product_category_name_english AS name FROM category_names)
+SELECT product_id, COALESCE(english.name, product_category_name, 'unknown') AS product_category,
+  {", ".join(f"IFNULL({c}, 0)::INTEGER AS {c.replace('lenght', 'length')}" for c in _MEASURES)}
+FROM products LEFT JOIN english USING (product_category_name)
 """
 
+# A basket is summed once per order; k reviews with one score then count it k times.
 _BASE = f"""
 WITH RECURSIVE co AS ({CLEANED_ORDERS_SQL}),
 cp AS ({CLEANED_PRODUCTS_SQL}),
 pairs AS (
-  SELECT r.order_id, r.review_score, co.is_delayed, co.actual_delivery_days, co.customer_id, co.purchase_time,
-    CASE WHEN co.is_delayed = 1 THEN 'delayed' ELSE 'on_time' END AS cohort
-  FROM order_reviews r JOIN co ON r.order_id = co.order_id
-  WHERE r.review_score IS NOT NULL
+  SELECT order_id, review_score, is_delayed, actual_delivery_days, customer_id, purchase_time,
+    IF(is_delayed = 1, 'delayed', 'on_time') AS cohort
+  FROM co JOIN order_reviews USING (order_id) WHERE review_score IS NOT NULL
+),
+basket AS (
+  SELECT order_id, COUNT(*) AS items, SUM(price) AS goods, SUM(freight_value) AS freight,
+    AVG(product_weight_g) AS weight, AVG(product_photos_qty) AS photos, AVG(product_description_length) AS description
+  FROM order_lines JOIN cp USING (product_id) GROUP BY order_id
 ),
+scores AS (SELECT order_id, review_score, COUNT(*) AS k FROM order_reviews GROUP BY order_id, review_score),
 rollup AS (
-  SELECT co.order_id, r.review_score, co.actual_delivery_days, co.delivery_diff_days, co.is_delayed,
-    COUNT(*) AS items_count,
-    CAST(SUM(l.price) AS DOUBLE) AS total_order_value,
-    CAST(SUM(l.freight_value) AS DOUBLE) AS total_freight_value,
-    AVG(cp.product_weight_g) AS avg_product_weight,
-    AVG(cp.product_photos_qty) AS avg_photos_qty,
-    AVG(cp.product_description_length) AS avg_description_length
-  FROM co
-  JOIN order_reviews r ON co.order_id = r.order_id
-  JOIN order_lines l ON co.order_id = l.order_id
-  JOIN cp ON l.product_id = cp.product_id
-  GROUP BY co.order_id, r.review_score, co.actual_delivery_days, co.delivery_diff_days, co.is_delayed
+  SELECT order_id, review_score, actual_delivery_days, delivery_diff_days, is_delayed,
+    (k * items)::BIGINT AS items_count, (k * goods)::DOUBLE AS total_order_value, (k * freight)::DOUBLE AS total_freight_value,
+    weight AS avg_product_weight, photos AS avg_photos_qty, description AS avg_description_length
+  FROM scores JOIN basket USING (order_id) JOIN co USING (order_id)
 ),
 training AS (
   SELECT order_id, CAST(CASE WHEN review_score <= 2 THEN 1 ELSE 0 END AS INTEGER) AS is_low_rating,
@@ -108,13 +100,14 @@ SELECT delivery_diff_days, COUNT(*) AS n, CAST(SUM(is_low_rating) AS BIGINT) AS
 FROM training GROUP BY delivery_diff_days
 """
 
-# U per month by brute-force pair counting; z with the tie-corrected variance.
+# U per month from the reviews per score; z with the tie-corrected variance.
 DELAY_IMPACT_BY_MONTH_SQL = _BASE + """
 , m AS (SELECT CAST(date_trunc('month', purchase_time) AS DATE) AS purchase_month, * FROM pairs),
+c AS (SELECT purchase_month, cohort, review_score, COUNT(*) AS k FROM m GROUP BY ALL),
 u AS (
   SELECT a.purchase_month,
-    SUM(CASE WHEN a.review_score > b.review_score THEN 1.0 WHEN a.review_score = b.review_score THEN 0.5 ELSE 0 END) AS u
-  FROM m a JOIN m b ON a.purchase_month = b.purchase_month AND a.cohort = 'on_time' AND b.cohort = 'delayed'
+    SUM(a.k * b.k * CASE WHEN a.review_score > b.review_score THEN 1.0 WHEN a.review_score = b.review_score THEN 0.5 ELSE 0 END) AS u
+  FROM c a JOIN c b ON a.purchase_month = b.purchase_month AND a.cohort = 'on_time' AND b.cohort = 'delayed'
   GROUP BY a.purchase_month
 ),
 ties AS (
@@ -140,13 +133,14 @@ SELECT agg.purchase_month, agg.reviews, CAST(agg.n2 AS DOUBLE) / agg.reviews AS
 FROM agg LEFT JOIN u USING (purchase_month) JOIN ties USING (purchase_month)
 """
 
-# Effect size of the delay from brute-force pair counting.
+# Effect size of the delay from the reviews per score.
 DELAY_EFFECT_SIZE_SQL = _BASE + """
 , n AS (SELECT COUNT(*) FILTER (WHERE cohort = 'on_time') AS n1, COUNT(*) FILTER (WHERE cohort = 'delayed') AS n2,
           AVG(review_score) FILTER (WHERE cohort = 'on_time') - AVG(review_score) FILTER (WHERE cohort = 'delayed') AS d
         FROM pairs),
-u AS (SELECT SUM(CASE WHEN a.review_score > b.review_score THEN 1.0 WHEN a.review_score = b.review_score THEN 0.5 ELSE 0 END) AS u
-      FROM pairs a JOIN pairs b ON a.cohort = 'on_time' AND b.cohort = 'delayed')
+c AS (SELECT cohort, review_score, COUNT(*) AS k FROM pairs GROUP BY ALL),
+u AS (SELECT SUM(a.k * b.k * CASE WHEN a.review_score > b.review_score THEN 1.0 WHEN a.review_score = b.review_score THEN 0.5 ELSE 0 END) AS u
+      FROM c a JOIN c b ON a.cohort = 'on_time' AND b.cohort = 'delayed')
 SELECT n1 AS n_on_time, n2 AS n_delayed,
   CASE WHEN n1 * n2 > 0 THEN CAST(u AS DOUBLE) / (n1 * n2) END AS prob_on_time_higher,
   CASE WHEN n1 * n2 > 0 THEN 2.0 * u / (n1 * n2) - 1.0 END AS rank_biserial,
@@ -173,23 +167,27 @@ SELECT product_category, COUNT(*) AS orders, CAST(SUM(is_delayed) AS BIGINT) AS
 FROM oc LEFT JOIN rv USING (order_id) GROUP BY product_category
 """
 
-REPEAT_PURCHASE_AFTER_DELAY_SQL = _BASE + """
-, bo AS (SELECT s.customer_unique_id, o.order_id, o.order_purchase_timestamp AS t
-         FROM shop_orders o JOIN shoppers s ON o.customer_id = s.customer_id),
+_FIRST_ORDERS = """
+, placed AS (SELECT customer_unique_id, order_purchase_timestamp AS t FROM shop_orders JOIN shoppers USING (customer_id)),
 firsts AS (
-  SELECT s.customer_unique_id, co.order_id, co.purchase_time, co.is_delayed,
-    ROW_NUMBER() OVER (PARTITION BY s.customer_unique_id ORDER BY co.purchase_time, co.order_id) AS rn
-  FROM co JOIN shoppers s ON co.customer_id = s.customer_id
+  SELECT customer_unique_id, customer_state, purchase_time, IF(is_delayed = 1, 'delayed', 'on_time') AS cohort
+  FROM co JOIN shoppers USING (customer_id)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_unique_id ORDER BY purchase_time, order_id) = 1
 ),
 b AS (
-  SELECT f.customer_unique_id, f.is_delayed,
-    EXISTS (SELECT 1 FROM bo WHERE bo.customer_unique_id = f.customer_unique_id AND bo.t > f.purchase_time) AS repeats
-  FROM firsts f WHERE rn = 1
+  SELECT *, EXISTS (SELECT 1 FROM placed p WHERE p.customer_unique_id = f.customer_unique_id AND p.t > f.purchase_time) AS repeats
+  FROM firsts f
 )
-SELECT CASE WHEN is_delayed = 1 THEN 'delayed' ELSE 'on_time' END AS cohort, COUNT(*) AS buyers,
-  COUNT(*) FILTER (WHERE repeats) AS repeat_buyers,
-  COUNT(*) FILTER (WHERE repeats) / COUNT(*) AS repeat_rate
-FROM b GROUP BY 1
+"""
+
+REPEAT_PURCHASE_AFTER_DELAY_SQL = _BASE + _FIRST_ORDERS + """
+SELECT cohort, COUNT(*) AS buyers, COUNT(*) FILTER (WHERE repeats) AS repeat_buyers, AVG(repeats::INTEGER) AS repeat_rate
+FROM b GROUP BY cohort
+"""
+
+REPEAT_RATE_BY_STATE_SQL = _BASE + _FIRST_ORDERS + """
+SELECT customer_state, cohort, COUNT(*) AS buyers, COUNT(*) FILTER (WHERE repeats) AS repeat_buyers, AVG(repeats::INTEGER) AS repeat_rate
+FROM b GROUP BY customer_state, cohort
 """
 
 # Bands of freight relative to goods value: floor(freight / value * 10), capped at 10.
@@ -316,16 +314,10 @@ FROM scored GROUP BY 1
 
 _ORDER_FEATURES = """
 , of AS (
-  SELECT co.order_id, co.customer_id, co.purchase_time, co.actual_delivery_days, co.delivery_diff_days, co.is_delayed,
-    COUNT(*) AS items_count,
-    CAST(SUM(l.price) AS DOUBLE) AS total_order_value,
-    CAST(SUM(l.freight_value) AS DOUBLE) AS total_freight_value,
-    AVG(cp.product_weight_g) AS avg_product_weight,
-    AVG(cp.product_photos_qty) AS avg_photos_qty,
-    AVG(cp.product_description_length) AS avg_description_length
-  FROM co JOIN order_lines l ON co.order_id = l.order_id JOIN cp ON l.product_id = cp.product_id
-  WHERE co.actual_delivery_days IS NOT NULL AND co.delivery_diff_days IS NOT NULL
-  GROUP BY co.order_id, co.customer_id, co.purchase_time, co.actual_delivery_days, co.delivery_diff_days, co.is_delayed
+  SELECT order_id, customer_id, purchase_time, actual_delivery_days, delivery_diff_days, is_delayed, items AS items_count,
+    goods::DOUBLE AS total_order_value, freight::DOUBLE AS total_freight_value, weight AS avg_product_weight,
+    photos AS avg_photos_qty, description AS avg_description_length
+  FROM co JOIN basket USING (order_id) WHERE actual_delivery_days IS NOT NULL AND delivery_diff_days IS NOT NULL
 ),
 scored_input AS (SELECT * FROM of)
 """
@@ -441,6 +433,7 @@ def reference_sql() -> dict[str, str]:
         "late_rate_by_seller": LATE_RATE_BY_SELLER_SQL,
         "late_rate_by_category": LATE_RATE_BY_CATEGORY_SQL,
         "repeat_purchase_after_delay": REPEAT_PURCHASE_AFTER_DELAY_SQL,
+        "repeat_rate_by_state": REPEAT_RATE_BY_STATE_SQL,
         "low_rating_rate_by_freight_share": LOW_RATING_RATE_BY_FREIGHT_SHARE_SQL,
         "holdout_split": HOLDOUT_SPLIT_SQL,
         "ordered_holdout_split": ORDERED_HOLDOUT_SPLIT_SQL,

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstat.functions.dates import elapsed_seconds
 from parcelstat.operators import requests as req
 from parcelstat.operators.trees import TreeEnsemble
-from parcelstat.plans import common
+from parcelstat.plans import common, modeling
+from parcelstat.plans.common import AsOf
 from parcelstat.schemas import FEATURES
 from parcelstat.session import scratch_path
 
@@ -41,14 +43,14 @@ def request_quarantine(spark: SparkSession, data_dir: str, output_path: str | No
     return spark.read.parquet(path)
 
 
-def scored_requests(requests: DataFrame, model: TreeEnsemble) -> DataFrame:
+def scored_requests(requests: DataFrame, model: TreeEnsemble | PipelineModel) -> DataFrame:
     """Validated and scored requests (invalid ones kept with NULL scores)."""
     return req.score_requests(req.validate_requests(requests), model)
 
 
 def score_requests_frame(
     requests: DataFrame,
-    model: TreeEnsemble,
+    model: TreeEnsemble | PipelineModel,
     generator_factory: Callable[[], req.Generator] | None = None,
     template: str = req.DEFAULT_PROMPT_TEMPLATE,
 ) -> DataFrame:
@@ -62,16 +64,29 @@ def score_batch(
     data_dir: str,
     generator_factory: Callable[[], req.Generator] | None = None,
     template: str = req.DEFAULT_PROMPT_TEMPLATE,
+    model_path: str | None = None,
 ) -> DataFrame:
     """One response per request: probability, high-risk flag, retention text, status.
 
-    The model is read and validated first, so a missing model fails the job
+    The model is the trained one saved at ``model_path``, or the stored node
+    table.  It is read and validated first, so a missing model fails the job
     before any request is read.
     """
-    model = common.stored_model(spark, data_dir)
+    model = modeling.scoring_model(spark, data_dir, model_path)
     return score_requests_frame(_requests(spark, data_dir), model, generator_factory, template)
 
 
+def score_requests_trained(spark: SparkSession, data_dir: str, as_of: AsOf = None, model_path: str | None = None,
+                           trials: int = 10, seed: int = 42) -> DataFrame:
+    """Train and save a model, load it from its path and answer all requests with it.
+
+    The model goes to ``model_path`` (default: a fresh folder under the shared checkpoint folder).
+    """
+    path = model_path or scratch_path(spark, "request-model")
+    modeling.save_model(modeling.tuned(modeling.split_frames(spark, data_dir, as_of), trials, seed).model, path)
+    return score_batch(spark, data_dir, model_path=path)
+
+
 def retention_prompt(spark: SparkSession, data_dir: str, template: str = req.DEFAULT_PROMPT_TEMPLATE) -> DataFrame:
     """The filled retention prompt of every valid high-risk request."""
     model = common.stored_model(spark, data_dir)
@@ -92,8 +107,7 @@ def retention_offer_generation(
     """
     model = common.stored_model(spark, data_dir)
     scored = scored_requests(_requests(spark, data_dir), model)
-    drafted = req.attach_retention(scored, generator_factory, template)
-    return drafted.where(F.col("is_valid") & F.col("is_high_risk")).select(
+    return req.drafted_messages(scored, generator_factory, template).select(
         "request_id", "order_id", "churn_probability", "retention_strategy", "error"
     )
 

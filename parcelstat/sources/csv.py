@@ -9,7 +9,8 @@ Import: every column is read as text by header name (a BOM on the first
 name is ignored), then the declared columns are selected by name and cast.
 A declared column missing from the header is an error, extra columns are
 ignored, and a value that does not parse as its declared type fails the
-read instead of turning into NULL.
+read instead of turning into NULL.  All files of a table must have the same
+header; one with other names or another order fails the read.
 """
 
 from __future__ import annotations
@@ -58,9 +59,7 @@ def write_csv_export(df: DataFrame, path: str, timestamp_format: str = TIMESTAMP
 def _parse(raw: Column, dtype: T.DataType, timestamp_format: str) -> Column:
     if isinstance(dtype, T.StringType):
         return raw
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.try_to_timestamp(raw, F.lit(timestamp_format)).cast("timestamp_ntz")
-    if isinstance(dtype, T.TimestampType):
+    if isinstance(dtype, T.TimestampType | T.TimestampNTZType):
         return F.try_to_timestamp(raw, F.lit(timestamp_format))
     return raw.try_cast(dtype)
 
@@ -81,6 +80,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "FAILFAST")
+        .option("enforceSchema", "false")
         .csv(path)
     )
     renamed = raw.toDF(*[c[len(BOM):] if c.startswith(BOM) else c for c in raw.columns])
@@ -95,5 +95,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
         message = F.concat(
             F.lit(f"{path}: column {field.name} holds a value that is not {field.dataType.simpleString()}: "), src
         )
+        if isinstance(field.dataType, T.TimestampNTZType):
+            # Read as written: by way of an instant, hours that the session's zone skips would shift.
+            parsed = F.to_timestamp_ntz(src, F.lit(timestamp_format))
         cols.append(F.when(bad, F.raise_error(message)).otherwise(parsed).cast(field.dataType).alias(field.name))
     return renamed.select(*cols)

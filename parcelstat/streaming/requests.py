@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstat.operators import requests as req
-from parcelstat.plans import common
+from parcelstat.plans import common, modeling
 from parcelstat.plans.requests import score_requests_frame, scored_requests
 from parcelstat.schemas import RISK_REQUESTS
 from parcelstat.session import table_path
@@ -27,6 +27,7 @@ def start_score_stream(
     target: StreamTarget,
     generator_factory: Callable[[], req.Generator] | None = None,
     available_now: bool = True,
+    model_path: str | None = None,
 ):
     """Start the scoring query; responses are appended to a Parquet table.
 
@@ -34,7 +35,7 @@ def start_score_stream(
     model fails it up front.  Each request is scored on its own (no window
     and no state), so late rows are handled like any other.
     """
-    model = common.stored_model(spark, data_dir)
+    model = modeling.scoring_model(spark, data_dir, model_path)
     out = score_requests_frame(request_stream(spark, data_dir), model, generator_factory)
     writer = (
         out.writeStream.format("parquet")
@@ -46,10 +47,12 @@ def start_score_stream(
 
 
 def score_stream(spark: SparkSession, data_dir: str, output_path: str | None = None,
-                 checkpoint_path: str | None = None) -> DataFrame:
-    """Score all available requests as a stream and return the response table."""
+                 checkpoint_path: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Score all available requests as a stream and return the response table.
+
+    The model is the trained one saved at ``model_path``, or the stored node table."""
     target = StreamTarget.resolve(spark, "score-stream", output_path, checkpoint_path)
-    start_score_stream(spark, data_dir, target)
+    start_score_stream(spark, data_dir, target, model_path=model_path)
     return spark.read.parquet(target.output)
 
 

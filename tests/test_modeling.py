@@ -1,5 +1,6 @@
 """Training on the tables: reproducible fits, exact AUC, node extraction, SHAP, save and load."""
 
+import math
 import os
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from parcelstat.operators import gbt
 from parcelstat.operators.curves import roc_auc
 from parcelstat.operators.shap import shap_long
-from parcelstat.plans import modeling
+from parcelstat.plans import analysis, modeling, requests
 
 SMALL = gbt.GbtParams(n_estimators=6, max_depth=3)
 
@@ -70,3 +71,45 @@ def test_roundtrip_and_missing_model(spark, sf001, fitted, scratch):
     assert worst <= 1e-12
     with pytest.raises(modeling.ModelNotFoundError):
         modeling.load_model(spark, os.path.join(scratch, "nowhere"))
+
+
+def test_requests_are_scored_with_the_saved_model(spark, sf001, fitted, scratch):
+    _, model = fitted
+    path = modeling.save_model(model, os.path.join(scratch, "model"))
+    stored = {(r["request_id"], r["status"]) for r in requests.score_batch(spark, sf001).collect()}
+    answers = requests.score_batch(spark, sf001, model_path=path).collect()
+    assert {(r["request_id"], r["status"]) for r in answers} == stored
+    inputs = requests.validate_requests(spark, sf001).where("is_valid").distinct()
+    expected = {r["request_id"]: r["probability"] for r in gbt.positive_probability(model, inputs).collect()}
+    for r in answers:
+        if r["status"] == "success":
+            assert r["churn_probability"] == pytest.approx(expected[r["request_id"]], abs=5.1e-5)
+            assert r["is_high_risk"] == (expected[r["request_id"]] >= 0.5)
+        else:
+            assert r["churn_probability"] is None and r["is_high_risk"] is None
+    with pytest.raises(modeling.ModelNotFoundError):
+        requests.score_batch(spark, sf001, model_path=os.path.join(scratch, "nowhere"))
+
+
+def test_attributions_explain_the_log_odds(spark, fitted):
+    split, model = fitted
+    rows = modeling.explained(spark, model, split.validation).collect()
+    assert len(rows) == 9 * split.n_validation
+    for k in range(0, len(rows), 9):
+        p = rows[k]["probability"]
+        assert rows[k]["base_value"] + sum(r["shap_value"] for r in rows[k : k + 9]) == pytest.approx(math.log(p / (1 - p)), abs=1e-6)
+
+
+def test_training_writes_model_trials_attributions_and_metrics(spark, sf001, scratch, monkeypatch):
+    trials = [SMALL, gbt.GbtParams(n_estimators=3, max_depth=2)]
+    monkeypatch.setattr(gbt, "draw_trials", lambda n, seed: trials)
+    table = modeling.train_and_explain(spark, sf001, output_dir=scratch).collect()
+    best = [r for r in table if r["is_best"]]
+    assert len(table) == 2 and len(best) == 1 and best[0]["roc_auc"] == max(r["roc_auc"] for r in table)
+    metrics = spark.read.parquet(f"{scratch}/metrics").first()
+    p_value = analysis.delay_impact_report(spark, sf001).first()["p_value_mann_whitney"]
+    assert metrics["mann_whitney_p_value"] == pytest.approx(p_value)
+    assert metrics["best_trial"] == best[0]["trial"] and metrics["roc_auc"] > 0.5
+    assert spark.read.parquet(f"{scratch}/shap_values").count() == 9 * metrics["n_validation"]
+    assert spark.read.parquet(f"{scratch}/shap_summary").count() == 9
+    assert modeling.load_model(spark, f"{scratch}/model").stages

@@ -30,6 +30,7 @@ JOBS = {
     "late_rate_by_seller": analysis.late_rate_by_seller,
     "late_rate_by_category": analysis.late_rate_by_category,
     "repeat_purchase_after_delay": analysis.repeat_purchase_after_delay,
+    "repeat_rate_by_state": analysis.repeat_rate_by_state,
     "low_rating_rate_by_freight_share": analysis.low_rating_rate_by_freight_share,
     "holdout_split": frozen.holdout_split,
     "ordered_holdout_split": frozen.ordered_holdout_split,

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import types as T
 
 from parcelstat.plans.analysis import load_source_tables
 from parcelstat.schemas import ORDER_REVIEWS, SOURCE_TABLES
@@ -80,3 +81,24 @@ def test_csv_missing_column_and_bad_timestamp(spark, scratch):
                  + "r1,o1,5,,,2023-13-45 00:00:00.000000,2023-01-01 00:00:00.000000,x\n")
     with pytest.raises(Exception, match="review_creation_date"):
         read_csv_table(spark, path2, ORDER_REVIEWS).collect()
+
+
+def test_csv_times_are_read_as_written_in_any_zone(spark, scratch):
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("at", T.TimestampNTZType())])
+    # A time that clocks in New York skipped.
+    rows = [("a", dt.datetime(2023, 3, 12, 2, 30)), ("b", None)]
+    write_csv_export(spark.createDataFrame(rows, schema), scratch)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(map(tuple, read_csv_table(spark, scratch, schema).collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_csv_files_with_different_headers_are_refused(spark, scratch):
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "a", "b")])
+    for name, text in (("1.csv", "id,a,b\n1,x,y\n"), ("2.csv", "id,b,a\n2,y,x\n")):
+        with open(os.path.join(scratch, name), "w") as file:
+            file.write(text)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_table(spark, scratch, schema).collect()
