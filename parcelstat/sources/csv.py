@@ -11,11 +11,19 @@ A declared column missing from the header is an error, extra columns are
 ignored, and a value that does not parse as its declared type fails the
 read instead of turning into NULL.  All files of a table must have the same
 header; one with other names or another order fails the read.
+
+Without a schema: :func:`read_csv_text` keeps every value as text and binds each
+file by its own header, so files may order their columns differently;
+:func:`column_types` then finds the types from all values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +64,19 @@ def write_csv_export(df: DataFrame, path: str, timestamp_format: str = TIMESTAMP
     )
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    """Reads fields as they are written: only an empty field without quotes is NULL."""
+    return (
+        spark.read.options(**_COMMON)
+        .option("inferSchema", "false")
+        .option("nullValue", _NULL_MARK)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("mode", "FAILFAST")
+    )
+
+
 def _parse(raw: Column, dtype: T.DataType, timestamp_format: str) -> Column:
     if isinstance(dtype, T.StringType):
         return raw
@@ -72,14 +93,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     one task, so exports should come as several files to read in parallel.
     """
     raw = (
-        spark.read.options(**_COMMON)
+        _reader(spark)
         .option("multiLine", "true" if multi_line else "false")
-        .option("inferSchema", "false")
-        .option("nullValue", _NULL_MARK)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .csv(path)
     )
@@ -100,3 +115,66 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
             parsed = F.to_timestamp_ntz(src, F.lit(timestamp_format))
         cols.append(F.when(bad, F.raise_error(message)).otherwise(parsed).cast(field.dataType).alias(field.name))
     return renamed.select(*cols)
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """All values of headed CSV files as text, in one pass over the files.
+
+    Each file is bound by its own header. Files may order the columns differently; one without a column that another has
+    fails the read. A file is read by one task from its start, as quoted fields may span lines, so its header is the first
+    row that the task sees of it.
+    """
+    raw = _reader(spark).option("header", "false").option("multiLine", "true").csv(path)
+    first = raw.first()
+    if first is None:
+        raise SchemaMismatchError(f"{path}: no header")
+    names = [x.removeprefix(BOM) for x in first]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, order = None, []
+        for batch in batches:
+            start = 0
+            for end in pc.run_end_encode(batch["__file"]).run_ends.to_pylist():
+                if batch["__file"][start].as_py() != file:
+                    file = batch["__file"][start].as_py()
+                    header = [(x.as_py() or "").removeprefix(BOM) for x in (c[start] for c in batch.columns[:-1])]
+                    if sorted(header) != sorted(names):
+                        raise SchemaMismatchError(f"{file}: the header {header} has other columns than {names}")
+                    order = [header.index(x) for x in names]
+                    start += 1
+                yield pa.RecordBatch.from_arrays([batch[k].slice(start, end - start) for k in order], names)
+                start = end
+
+    schema = T.StructType([T.StructField(x, T.StringType()) for x in names])
+    return raw.select("*", F.col("_metadata.file_path").alias("__file")).mapInArrow(rows, schema)
+
+
+# Whole and decimal numbers without needless leading zeros, which codes may have, and times.
+_WHOLE = r"\A-?(0|[1-9][0-9]*)\z"
+_DECIMAL = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"
+_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
+
+
+def column_types(text: DataFrame) -> DataFrame:
+    """The type of each column of ``text`` (all strings), from all of its values, in one aggregation.
+
+    One row per column: position (from 1), column_name, inferred_type, null_count, row_count, and fraction_digits, the most
+    digits behind a decimal point. The type is the first of bigint, double, timestamp and string that every value fits.
+    Padded values and numbers with needless leading zeros are strings; so is a column without values.
+    """
+    found = []
+    for i, name in enumerate(text.columns):
+        raw = F.col(f"`{name}`")
+        fits = {
+            "bigint": raw.rlike(_WHOLE) & raw.try_cast("bigint").isNotNull(),
+            "double": raw.rlike(_DECIMAL),
+            "timestamp": raw.rlike(_TIME) & raw.try_cast("timestamp_ntz").isNotNull(),
+        }
+        kind = F.coalesce(*[F.when(F.min(F.when(raw.isNotNull(), test)), F.lit(x)) for x, test in fits.items()], F.lit("string"))
+        digits = F.max(F.when(fits["double"], F.length(F.regexp_extract(raw, r"\.([0-9]+)\z", 1))))
+        found.append(F.struct(
+            F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"), kind.alias("inferred_type"),
+            (F.count(F.lit(1)) - F.count(raw)).alias("null_count"), F.count(F.lit(1)).alias("row_count"),
+            F.coalesce(digits, F.lit(0)).alias("fraction_digits"),
+        ))
+    return text.agg(F.array(*found).alias("found")).select(F.inline("found"))
