@@ -25,7 +25,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelstat.operators.trees import TreeEnsemble
@@ -181,49 +182,57 @@ def shap_matrix(x: np.ndarray, paths: Sequence[LeafPath], n_features: int) -> np
     return phi_t.T
 
 
-def shap_long(df: DataFrame, model: TreeEnsemble, keep_cols: Sequence[str],
-              features: Sequence[str] | None = None) -> DataFrame:
-    """One row per (input row, feature): kept columns, feature, feature_value,
-    shap_value and base_value.  Runs as ``mapInPandas`` over Arrow batches.
+def shap_arrays(df: DataFrame, model: TreeEnsemble, keep_cols: Sequence[str],
+                features: Sequence[str] | None = None) -> DataFrame:
+    """One row per input row: kept columns, ``feature_values`` and ``shap_values`` (arrays in the order of the features)
+    and base_value.  Runs as ``mapInPandas`` over Arrow batches.
     """
     features = list(features or model.features)
     paths = leaf_paths(model)
     base = base_value(paths)
     keep_cols = list(keep_cols)
-    keep_fields = [df.schema[c] for c in keep_cols]
+    numbers = T.ArrayType(T.DoubleType())
     out_schema = T.StructType(
-        keep_fields
+        [df.schema[c] for c in keep_cols]
         + [
-            T.StructField("feature", T.StringType(), False),
-            T.StructField("feature_value", T.DoubleType(), True),
-            T.StructField("shap_value", T.DoubleType(), False),
-            T.StructField("base_value", T.DoubleType(), False),
+            T.StructField("feature_values", numbers),
+            T.StructField("shap_values", numbers),
+            T.StructField("base_value", T.DoubleType()),
         ]
     )
-    nf = len(features)
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[features].to_numpy(dtype=float, na_value=np.nan)
-            phi = shap_matrix(x, paths, nf)
-            rows = len(pdf)
-            out = {c: np.repeat(pdf[c].to_numpy(), nf) for c in keep_cols}
-            out["feature"] = np.tile(np.asarray(features, dtype=object), rows)
-            out["feature_value"] = x.reshape(-1)
-            out["shap_value"] = phi.reshape(-1)
-            out["base_value"] = np.full(rows * nf, base)
-            yield pd.DataFrame(out)
+            out = pdf[keep_cols].copy()
+            out["feature_values"] = list(x)
+            out["shap_values"] = list(shap_matrix(x, paths, len(features)))
+            out["base_value"] = base
+            yield out
 
     cols = list(dict.fromkeys(keep_cols + features))
     return df.select(*cols).mapInPandas(explain, out_schema)
 
 
+def shap_long(df: DataFrame, model: TreeEnsemble, keep_cols: Sequence[str],
+              features: Sequence[str] | None = None) -> DataFrame:
+    """One row per (input row, feature): kept columns, feature, feature_value,
+    shap_value and base_value, expanded in the JVM from :func:`shap_arrays`.
+    """
+    features = list(features or model.features)
+    rows = shap_arrays(df, model, keep_cols, features)
+    names = F.array(*[F.lit(f) for f in features])
+    zipped = F.arrays_zip(names.alias("feature"), F.col("feature_values"), F.col("shap_values"))
+    value = F.col("feature_value")
+    return rows.select(*keep_cols, "base_value", F.inline(zipped).alias("feature", "feature_value", "shap_value")).select(
+        *keep_cols, "feature", F.when(~F.isnan(value), value).alias("feature_value"), "shap_value", "base_value"
+    )
+
+
 def feature_position(features: Sequence[str], col: str = "feature"):
     """1-based position of a feature name in the fixed feature order."""
-    from pyspark.sql import functions as F
-
     return F.array_position(F.array(*[F.lit(f) for f in features]), F.col(col)).cast("int")
 
 
@@ -233,9 +242,6 @@ def shap_summary(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     Rank 1 is the largest mean |SHAP|; ties go to the earlier feature.  The
     ranking window sees one row per feature only.
     """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
     agg = rows.groupBy("feature").agg(
         F.avg(F.abs("shap_value")).alias("mean_abs_shap"),
         F.avg("shap_value").alias("mean_shap"),

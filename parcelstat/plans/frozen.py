@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from parcelstat.functions.dates import month_start
 from parcelstat.operators import curves
-from parcelstat.operators.shap import feature_position, shap_long, shap_summary
+from parcelstat.operators.orders import cohort_of
+from parcelstat.operators.shap import shap_arrays, shap_long, shap_summary
 from parcelstat.operators.split import VALIDATION, hash_split, ordered_split
 from parcelstat.plans import common
 from parcelstat.plans.common import AsOf
@@ -87,14 +88,13 @@ def calibration_by_decile(spark: SparkSession, data_dir: str, as_of: AsOf = None
     return curves.calibration_bins(_scored_training(spark, data_dir, as_of))
 
 
-def _shap_rows(spark: SparkSession, data_dir: str, as_of: AsOf) -> DataFrame:
-    model = common.stored_model(spark, data_dir)
+def _to_explain(spark: SparkSession, data_dir: str, as_of: AsOf) -> DataFrame:
     validation = hash_split(common.training_rows(spark, data_dir, as_of)).where(F.col("split") == VALIDATION)
-    # A row id keeps the nine attributions of one training row together.
-    keyed = validation.withColumn("row_id", F.monotonically_increasing_id()).withColumn(
-        "row_cohort", F.when(F.col("is_delayed") == 1, F.lit("delayed")).otherwise(F.lit("on_time"))
-    )
-    return shap_long(keyed, model, ["row_id", "order_id", "row_cohort"])
+    return validation.withColumn("row_cohort", cohort_of("is_delayed"))
+
+
+def _shap_rows(spark: SparkSession, data_dir: str, as_of: AsOf) -> DataFrame:
+    return shap_long(_to_explain(spark, data_dir, as_of), common.stored_model(spark, data_dir), ["order_id", "row_cohort"], FEATURES)
 
 
 def shap_values_frozen(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -102,10 +102,6 @@ def shap_values_frozen(spark: SparkSession, data_dir: str, as_of: AsOf = None) -
     return _shap_rows(spark, data_dir, as_of).select("order_id", "feature", "feature_value", "shap_value", "base_value")
 
 
-def _feature_position() -> F.Column:
-    return feature_position(FEATURES)
-
-
 def shap_summary_frozen(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Features ranked by mean |SHAP|, with mean SHAP and value-attribution correlation."""
     return shap_summary(_shap_rows(spark, data_dir, as_of), FEATURES)
@@ -113,13 +109,13 @@ def shap_summary_frozen(spark: SparkSession, data_dir: str, as_of: AsOf = None)
 
 def shap_top_feature_per_order(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """The feature with the largest |SHAP| per validation row (ties: fixed feature order)."""
-    rows = _shap_rows(spark, data_dir, as_of).withColumn("position", _feature_position())
-    # max_by over a sortable struct: ties on |shap| go to the earlier feature.
-    key = F.struct(F.abs("shap_value").alias("a"), (-F.col("position")).alias("p"))
-    best = rows.groupBy("row_id", "order_id").agg(
-        F.max_by(F.struct("feature", "shap_value"), key).alias("top")
+    rows = shap_arrays(_to_explain(spark, data_dir, as_of), common.stored_model(spark, data_dir), ["order_id"], FEATURES)
+    size = F.transform("shap_values", F.abs)
+    top = F.array_position(size, F.array_max(size)).cast("int")
+    names = F.array(*[F.lit(f) for f in FEATURES])
+    return rows.select(
+        "order_id", F.element_at(names, top).alias("top_feature"), F.element_at("shap_values", top).alias("top_shap")
     )
-    return best.select("order_id", F.col("top.feature").alias("top_feature"), F.col("top.shap_value").alias("top_shap"))
 
 
 def approx_shap_quantiles(spark: SparkSession, data_dir: str, as_of: AsOf = None,
