@@ -54,17 +54,17 @@ def order_feature_rows(spark: SparkSession, data_dir: str, as_of: AsOf = None) -
 
 
 def order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (order_id, product_category) over lines with a known product."""
+    """Distinct (order_id, product_category) over lines with a known product, partitioned by order for joins with orders."""
     lines = tables(spark, data_dir, "order_lines")["order_lines"].select("order_id", "order_item_id", "product_id")
     prods = clean_products(spark, data_dir).select("product_id", "product_category")
     joined = skew_safe_join(lines, prods, "product_id", ["order_id", "order_item_id"])
-    return joined.select("order_id", "product_category").distinct()
+    return joined.select("order_id", "product_category").repartition("order_id").distinct()
 
 
 def order_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (order_id, seller_id) over all order lines."""
+    """Distinct (order_id, seller_id) over all order lines, partitioned by order for joins with orders."""
     lines = tables(spark, data_dir, "order_lines")["order_lines"]
-    return lines.select("order_id", "seller_id").distinct()
+    return lines.select("order_id", "seller_id").repartition("order_id").distinct()
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> TreeEnsemble:
