@@ -116,6 +116,8 @@ def _generate_partition(generator_factory: Callable[[], Generator]):
                     if generator is None:
                         generator = generator_factory()
                     text = generator(prompt)
+                    if text is None:
+                        raise ValueError("the generator returned no text")
                     texts.append(str(text).strip())
                     errors.append(None)
                 except Exception as exc:  # one failed draft must not fail the job
@@ -200,8 +202,8 @@ def template_drafter() -> Generator:
     exercised end to end.
     """
     def draft(prompt: str) -> str:
-        facts = [line[2:] for line in prompt.splitlines() if line.startswith("- ")]
-        detail = "; ".join(facts[:2]) if facts else "your last order"
+        facts = [line.rstrip(".") for line in prompt.splitlines() if ": " in line]
+        detail = facts[0] if facts else "your last order"
         return (
             f"  We are sorry your last order did not go as planned ({detail}). "
             "As an apology, here is a 15% discount on your next purchase.  "
