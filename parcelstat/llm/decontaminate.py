@@ -1,10 +1,9 @@
-"""Benchmark items that occur in a corpus, verbatim or with a few words changed.
+"""Benchmark items that occur in a corpus, verbatim or with a few words changed, missing or added.
 
-Texts are compared as sequences of lower-case words without punctuation. Every window of a document that is as long as an
-item is a candidate. A window within k edits of an item has all but k of its words from the benchmark, which rules
-out nearly all of them. The rest take the random walk of the CGK embedding: it reads the window's words one by one and, by a
-random bit for step and word, goes on or reads the word again, so that windows a few edits apart give outputs that
-differ in few places. Windows and items that agree in sampled places of any of several walks are compared exactly.
+Texts are compared as sequences of lower-case words without punctuation. The search is exact: an item that may have k edits
+is cut into k + 1 pieces, and one of them at least is intact wherever the item occurs. So only places that hold a piece are
+looked at. Most of those lack too many of the item's words; at the others the item is aligned with the text around the
+piece, where its first and last word may lie up to k words further left or right.
 """
 
 from __future__ import annotations
@@ -23,8 +22,10 @@ from pyspark.sql import functions as F
 from parcelstat.llm.wordhash import PUNCTUATION, mixed, small_batches, word_hashes
 from parcelstat.session import table_path
 
-#: Windows and pairs that are worked on at once.
-_CHUNK = 4096
+#: Words of texts that are compared with items at once.
+_CELLS = 1 << 18
+#: A longer piece is looked up by its first words.
+_PIECE_WORDS = 8
 
 
 def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,41 +34,30 @@ def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, offsets
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, walks: int, places: int, seed: int = 0) -> np.ndarray:
-    """A key for each window (words from ``starts``, ``sizes`` many) and walk: the outputs in ``places`` sampled places.
+def runs_of_words(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash for each run of ``length`` words."""
+    reach = max(0, len(words) - length + 1)
+    out = np.zeros(reach, np.uint64)
+    for k in range(length):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + words[k : k + reach]
+    return mixed(out)
 
-    A walk takes two steps for each word on average, and beyond the window's end it only repeats a mark. The sampled places
-    lie in the first one and a half steps for each word, where hardly any walk has ended.
+
+def aligned(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(edits, start) of the part of each row of ``texts`` that is closest to the same row of ``items``, of equals the first.
+
+    Rows of texts have 2 k more words than those of items. Only alignments that stay within k words of the middle count.
     """
-    random = np.random.default_rng(seed)
-    salts = random.integers(1, 2**63, walks, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    shares = np.sort(random.random((walks, places)), axis=1)
-    steps = (shares[None] * (1.5 * sizes[:, None, None])).astype(np.int64)  # window, walk, place
-    count = int(1.5 * sizes.max(initial=0)) + 1
-    turns = random.integers(0, 2**64, (count, walks), dtype=np.uint64)
-    keys = mixed(np.repeat(sizes.astype(np.uint64)[:, None], walks, 1) * salts)
-    at = np.zeros((len(starts), walks), np.int64)
-    for step in range(count):
-        ended = at >= sizes[:, None]
-        read = np.where(ended, np.uint64(0), words[np.minimum(starts[:, None] + at, len(words) - 1)])
-        for k in range(places):
-            hit = steps[:, :, k] == step
-            keys[hit] = mixed(keys[hit] * np.uint64(0x9E3779B97F4A7C15) + read[hit])
-        at += ((read * salts + turns[step]) >> np.uint64(63)).astype(np.int64)
-    return keys
-
-
-def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Levenshtein distances of the rows of a and b, both n rows of m words."""
-    n, m = a.shape
-    line = np.arange(m + 1)
-    row = np.repeat(line[None], n, 0)
-    for i in range(m):
-        new = np.empty_like(row)
-        new[:, 0] = i + 1
-        new[:, 1:] = np.minimum(row[:, 1:] + 1, row[:, :-1] + (a[:, i, None] != b))
+    size, width = items.shape[1], texts.shape[1] - items.shape[1] + 1
+    # Costs hold edits and start in one number, so that the least one has the first start. Column t is t words to the right.
+    edit = width
+    line = edit * np.arange(width)
+    row = np.repeat(np.arange(width)[None], len(items), 0)
+    for i in range(size):
+        new = row + edit * (items[:, i, None] != texts[:, i : i + width])
+        new[:, :-1] = np.minimum(new[:, :-1], row[:, 1:] + edit)
         row = np.minimum.accumulate(new - line, axis=1) + line
-    return row[:, -1]
+    return np.divmod(row.min(axis=1), edit)
 
 
 def _among(words: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -75,6 +65,11 @@ def _among(words: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, words), len(known) - 1)] == words
 
 
+def _owned(words: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """A hash for each word together with its item."""
+    return mixed(words + mixed(items.astype(np.uint64) + np.uint64(1)))
+
+
 @dataclass(frozen=True)
 class Items:
     """A block of benchmark items, ready to be looked up."""
@@ -83,90 +78,87 @@ class Items:
     words: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
-    keys: np.ndarray  # sorted
-    owners: np.ndarray  # the item of each key
-    edits: float
-    walks: int
-    places: int
+    edits: np.ndarray  # how many each item may have
+    owned: np.ndarray  # hashes of words with their items, sorted
+    pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by length: sorted hashes, items, places in them
 
     @classmethod
-    def of(cls, ids: list[int], texts: list[str | None], edits: float, least_words: int, walks: int, places: int) -> Items:
+    def of(cls, ids: list[int], texts: list[str | None], edits: float, least_words: int) -> Items:
         words, offsets = words_of(pa.array(texts, pa.large_string()))
         sizes = np.diff(offsets)
-        own = np.flatnonzero(sizes >= least_words)
+        own = np.flatnonzero(sizes >= max(1, least_words))
         starts, sizes = offsets[:-1][own], sizes[own]
-        keys = walk_keys(words, starts, sizes, walks, places).ravel()
-        order = np.argsort(keys, kind="stable")
-        return cls(np.array(ids)[own], words, starts, sizes, keys[order], np.repeat(np.arange(len(own)), walks)[order], edits, walks, places)
+        most = np.minimum((edits * sizes).astype(np.int64), sizes - 1)
+        item = np.repeat(np.arange(len(own)), most + 1)
+        turn = np.arange(len(item)) - np.repeat(np.cumsum(most + 1) - most - 1, most + 1)
+        place = turn * sizes[item] // (most[item] + 1)
+        lengths = np.minimum(sizes // (most + 1), _PIECE_WORDS)[item]
+        pieces = {}
+        for length in np.unique(lengths).tolist():
+            of = np.flatnonzero(lengths == length)
+            keys = runs_of_words(words, length)[starts[item[of]] + place[of]]
+            order = np.argsort(keys, kind="stable")
+            pieces[length] = keys[order], item[of][order], place[of][order]
+        holder = np.repeat(np.arange(len(own)), sizes)
+        within = np.arange(len(holder)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return cls(np.array(ids)[own], words, starts, sizes, most, np.unique(_owned(words[starts[holder] + within], holder)), pieces)
 
     def found(self, column: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """(text, item, first word, edits) of the closest window, for each text and each item that occurs in it."""
+        """(text, item, first word, edits) of the closest place, for each text and each item that occurs in it."""
         words, offsets = words_of(column)
-        if not len(words) or not len(self.ids):
-            return
-        known = np.append(0, np.cumsum(_among(words, np.unique(self.words)), dtype=np.int32))
-        owner = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
-        windows = []
-        for size in np.unique(self.sizes).tolist():
-            if size <= len(words):
-                near = np.flatnonzero(known[size:] - known[:-size] >= size - int(self.edits * size))
-                near = near[owner[near] == owner[near + size - 1]]
-                near = np.concatenate([x[self._plausible(words[x[:, None] + np.arange(size)])] for x in np.split(near, range(_CHUNK, len(near), _CHUNK))])
-                windows.append(np.stack([near, np.full(len(near), size)]))
-        starts, sizes = np.concatenate([*windows, np.zeros((2, 0), np.int64)], axis=1)
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for i in range(0, len(starts), _CHUNK):
-            for start, item, edits in self._close(words, starts[i : i + _CHUNK], sizes[i : i + _CHUNK]):
-                pair = int(owner[start]), item
-                best[pair] = min(best.get(pair, (edits, start)), (edits, start))
-        for (text, item), (edits, start) in best.items():
-            yield text, int(self.ids[item]), start - int(offsets[text]), edits
-
-    def _plausible(self, windows: np.ndarray) -> np.ndarray:
-        """Which windows can be within the edits of an item of their size: each edit brings in one word at most that no such
-        item has, and takes away one distinct word at most."""
-        size = windows.shape[1]
-        own = self.words[self.starts[self.sizes == size][:, None] + np.arange(size)]
-        distinct = lambda x: 1 + (np.diff(np.sort(x, axis=1), axis=1) != 0).sum(axis=1)
-        known = _among(windows, np.unique(own)).sum(axis=1)
-        return np.minimum(known - size, distinct(windows) - distinct(own).min()) >= -int(self.edits * size)
-
-    def _close(self, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        keys = walk_keys(words, starts, sizes, self.walks, self.places).ravel()
-        low, high = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
-        runs = high - low
-        window = np.repeat(np.repeat(np.arange(len(starts)), self.walks), runs)
-        item = self.owners[np.repeat(low - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())]
-        pairs = np.unique(np.stack([window, item]), axis=1)
-        pairs = pairs[:, sizes[pairs[0]] == self.sizes[pairs[1]]]
-        for size in np.unique(sizes[pairs[0]]).tolist():
-            same = pairs[:, sizes[pairs[0]] == size]
-            for k in range(0, same.shape[1], _CHUNK):
-                w, x = same[:, k : k + _CHUNK]
-                line = np.arange(size)
-                edits = edit_distances(words[starts[w][:, None] + line], self.words[self.starts[x][:, None] + line])
-                for j in np.flatnonzero(edits <= int(self.edits * size)).tolist():
-                    yield int(starts[w[j]]), int(x[j]), int(edits[j])
-
-
-def item_blocks(benchmark: DataFrame, edits: float, least_words: int, walks: int, places: int, block_bytes: int) -> Iterator[Broadcast[Items]]:
+        for length, (keys, items, places) in self.pieces.items():
+            runs = runs_of_words(words, length)
+            at = np.flatnonzero(_among(runs, keys))
+            text = np.searchsorted(offsets, at, "right") - 1
+            inside = at + length <= offsets[text + 1]
+            at, text = at[inside], text[inside]
+            low, high = (np.searchsorted(keys, runs[at], side) for side in ("left", "right"))
+            total = np.cumsum(high - low)
+            for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(total // _CELLS)) + 1):
+                many = (high - low)[part]
+                k = np.repeat(low[part] - np.cumsum(many) + many, many) + np.arange(many.sum())
+                # Several pieces of an occurrence often agree on where it starts.
+                for t, item, start, edits in self._close(words, offsets, *np.unique(np.stack([np.repeat(text[part], many), items[k], np.repeat(at[part], many) - places[k]]), axis=1)):
+                    best[t, item] = min(best.get((t, item), (edits, start)), (edits, start))
+        for (t, item), (edits, start) in best.items():
+            yield t, int(self.ids[item]), start, edits
+
+    def _close(self, words: np.ndarray, offsets: np.ndarray, text: np.ndarray, item: np.ndarray, start: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first word, edits) where an item that starts at about ``start`` is within its edits."""
+        for size in np.unique(self.sizes[item]).tolist():
+            same = np.flatnonzero(self.sizes[item] == size)
+            most = int(self.edits[item[same[0]]])
+            step = max(1, _CELLS // (size + 2 * most))
+            for i in range(0, len(same), step):
+                t, x, s = (column[same[i : i + step]] for column in (text, item, start))
+                place = s[:, None] + np.arange(-most, size + most)
+                inside = (place >= offsets[t][:, None]) & (place < offsets[t + 1][:, None])
+                around = np.where(inside, words[np.clip(place, 0, len(words) - 1)], np.uint64(0))
+                near = np.flatnonzero((inside & _among(_owned(around, x[:, None]), self.owned)).sum(axis=1) >= size - most)
+                edits, skipped = aligned(self.words[self.starts[x[near]][:, None] + np.arange(size)], around[near])
+                first = np.maximum(0, s[near] - most + skipped - offsets[t[near]])
+                for j in np.flatnonzero(edits <= most).tolist():
+                    yield int(t[near[j]]), int(x[near[j]]), int(first[j]), int(edits[j])
+
+
+def item_blocks(benchmark: DataFrame, edits: float, least_words: int, block_bytes: int) -> Iterator[Broadcast[Items]]:
     """The distinct items of ``benchmark`` (item_id, text) in blocks of about ``block_bytes``, each sent to the tasks."""
     items = benchmark.select("item_id", "text").distinct()
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
         ids = [-1 if x.item_id is None else x.item_id for x in rows]
-        yield benchmark.sparkSession.sparkContext.broadcast(Items.of(ids, [x.text for x in rows], edits, least_words, walks, places))
+        yield benchmark.sparkSession.sparkContext.broadcast(Items.of(ids, [x.text for x in rows], edits, least_words))
 
 
-def leaks(documents: DataFrame, benchmark: DataFrame, edits: float = 0.15, least_words: int = 8, walks: int = 24, places: int = 3, block_bytes: int = 8 << 20) -> DataFrame:
+def leaks(documents: DataFrame, benchmark: DataFrame, edits: float = 0.15, least_words: int = 8, block_bytes: int = 8 << 20) -> DataFrame:
     """doc_id, item_id, first_word and edits for each item of ``benchmark`` (item_id, text) that occurs in a row of
     ``documents`` (doc_id, text) with at most ``edits`` changed, missing or further words per word of the item.
 
     Items of under ``least_words`` words, null ones included, say too little to be found; an item without id is -1. The
     documents are read once for each block of the benchmark. Null and empty texts have no leaks; of repeated rows each has its
-    own. Further columns are ignored. With the default ``walks``, over 99 % of the windows with the most edits are found,
-    and all verbatim ones.
+    own. Further columns are ignored. All such items are found, each at its closest place in the row.
     """
     texts = documents.select("doc_id", "text")
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, item_id long, first_word long, edits long"
@@ -180,10 +172,10 @@ def leaks(documents: DataFrame, benchmark: DataFrame, edits: float = 0.15, least
 
         return texts.mapInArrow(rows, schema)
 
-    return reduce(DataFrame.union, map(search, item_blocks(benchmark, edits, least_words, walks, places, block_bytes)))
+    return reduce(DataFrame.union, map(search, item_blocks(benchmark, edits, least_words, block_bytes)))
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame, edits: float = 0.15, least_words: int = 8, walks: int = 24, places: int = 3, block_bytes: int = 8 << 20) -> DataFrame:
+def without_leaks(documents: DataFrame, benchmark: DataFrame, edits: float = 0.15, least_words: int = 8, block_bytes: int = 8 << 20) -> DataFrame:
     """The rows of ``documents`` (text and any others) that hold no item of ``benchmark``, unchanged; see :func:`leaks`."""
 
     def filtered(rows: DataFrame, block: Broadcast[Items]) -> DataFrame:
@@ -194,7 +186,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, edits: float = 0.1
 
         return rows.mapInArrow(clean, rows.schema)
 
-    return reduce(filtered, item_blocks(benchmark, edits, least_words, walks, places, block_bytes), documents)
+    return reduce(filtered, item_blocks(benchmark, edits, least_words, block_bytes), documents)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

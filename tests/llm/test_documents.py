@@ -132,6 +132,26 @@ def test_leaks_within_edits(spark):
     assert decontaminate.leaks(documents, benchmark.limit(0)).collect() == []
 
 
+def edited(rng, text, kinds):
+    """The text with as many edits as an item may have, spread over it."""
+    words = text.split()
+    for k in sorted(rng.sample(range(len(words)), int(0.15 * len(words))), reverse=True):
+        kind = rng.choice(kinds)
+        words[k : k + 1] = {"missing": [], "added": [words[k], "other"], "changed": ["other"]}[kind]
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("kinds", [["missing"], ["added"], ["missing", "added", "changed"]])
+def test_leaks_with_missing_and_added_words(spark, kinds):
+    rng = random.Random(6)
+    items = [(i, " ".join(f"w{rng.randrange(300)}" for _ in range(8 + i))) for i in range(60)]
+    around = [("", ""), ("x y z ", ""), ("", " x y z"), ("x " * 30, " y" * 30)]
+    rows = [(i, a + edited(rng, text, kinds) + b, None) for i, text in items for a, b in [around[i % 4]]]
+    out = decontaminate.leaks(table(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in out} == {(i, i) for i, _ in items}
+    assert all(r.edits <= int(0.15 * (8 + r.item_id)) for r in out)
+
+
 def test_tokens_are_attributed_once(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
