@@ -152,6 +152,14 @@ def test_leaks_with_missing_and_added_words(spark, kinds):
     assert all(r.edits <= int(0.15 * (8 + r.item_id)) for r in out)
 
 
+def test_leaks_of_long_items(spark):
+    rng = random.Random(8)
+    items = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(rng.randrange(300, 600)))) for i in range(60)]
+    rows = [(i, "x " * 20 + edited(rng, text, ["changed"]) + " y" * 20, None) for i, text in items]
+    out = decontaminate.leaks(table(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in out} == {(i, i) for i, _ in items}
+
+
 def test_tokens_are_attributed_once(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
