@@ -17,7 +17,9 @@ from parcelstat.llm.wordhash import small_batches
 from parcelstat.session import table_path
 
 _ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-_ENCODED = r"[A-Za-z0-9+/]{40,}={0,2}|[A-Za-z0-9_-]{40,}={0,2}"
+#: What can stand between the characters of an armoured key: marks, white space, and in source code or JSON also escaped
+#: line breaks and slashes, and the seams of joined strings.
+_BETWEEN = re.compile(r"""-----[A-Z ]+-----|\\+[nrt]|["'][\s+.,\\]*["']|[\s\\]""")
 #: Kinds in the order in which spans of one start are listed.
 KINDS = ("assign", "access", "hex", "token", "key")
 #: A cheap test of whole columns, by kind; only texts that pass are searched one by one.
@@ -26,20 +28,21 @@ _HINTS = {
     "access": "AKIA[A-Z0-9]{14}",
     "hex": "[0-9a-f]{16}",
     "token": r"eyJ[A-Za-z0-9_-]+\.",
-    "key": r"[A-Za-z0-9+/_-]{40}",
+    "key": r"[A-Za-z0-9+/_-]{40}|PRIVATE KEY-----",
 }
 _SEARCHED = {
-    "assign": re.compile(_ASSIGNED, re.IGNORECASE | re.ASCII),
-    "access": re.compile("AKIA[A-Z0-9]{14,}"),
-    "hex": re.compile("[0-9a-f]{16,}"),
-    "token": re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*"),
-    "key": re.compile(rf"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*-----END [A-Z ]*PRIVATE KEY-----|{_ENCODED}"),
+    "assign": [re.compile(_ASSIGNED, re.IGNORECASE | re.ASCII)],
+    "access": [re.compile("AKIA[A-Z0-9]{14,}")],
+    "hex": [re.compile("[0-9a-f]{16,}")],
+    "token": [re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")],
+    # Armoured keys, then whole runs of either base64 alphabet.
+    "key": [re.compile(x) for x in ("-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*-----END [A-Z ]*PRIVATE KEY-----", "[A-Za-z0-9+/]{40,}={0,2}", "[A-Za-z0-9_-]{40,}={0,2}")],
 }
 
 
 def _decoded(text: str) -> bytes:
     """Bytes of hex or of base64 in either alphabet; empty if it is neither."""
-    text = re.sub(r"-----[A-Z ]+-----|\s", "", text).rstrip("=")
+    text = _BETWEEN.sub("", text).strip("\"'").rstrip("=")
     if len(text) % 2 == 0 and re.fullmatch("[0-9a-fA-F]+", text):
         return bytes.fromhex(text)
     try:
@@ -99,13 +102,22 @@ def _confirmed(kind: str, m: re.Match) -> bool:
     return kind != "key" or is_private_key(_decoded(m[0]))
 
 
+def _places(kind: str, text: str) -> list[tuple[int, int]]:
+    """Where secrets of a kind are; what overlaps with the find of an earlier pattern is left out."""
+    out: list[tuple[int, int]] = []
+    for pattern in _SEARCHED[kind]:
+        new = [m.span() for m in pattern.finditer(text) if _confirmed(kind, m)]
+        out += [(a, b) for a, b in new if not any(a < end and start < b for start, end in out)] if out else new
+    return out
+
+
 def secret_spans(column: pa.Array) -> list[list[tuple[int, int, str]]]:
     """For each text its secrets as (start, end, kind), sorted by start, then in the order of :data:`KINDS`."""
     column = column.fill_null("")
     found: list[list[tuple[int, int, str]]] = [[] for _ in range(len(column))]
     for kind in KINDS:
         for i in pc.indices_nonzero(pc.match_substring_regex(column, _HINTS[kind])).to_pylist():
-            found[i] += [(*m.span(), kind) for m in _SEARCHED[kind].finditer(column[i].as_py()) if _confirmed(kind, m)]
+            found[i] += [(*place, kind) for place in _places(kind, column[i].as_py())]
     return [sorted(x, key=lambda s: (s[0], KINDS.index(s[2]))) for x in found]
 
 

@@ -87,6 +87,21 @@ def test_secrets(spark):
     assert kept[4] == "key [secret] end" and kept[7] is None and kept[5] == noise
 
 
+def test_private_keys_in_strings_and_url_safe(spark):
+    # All keys here are made up for the test.
+    numbers = b"\x02\x01\x00" + b"".join(b"\x02\x09\x7b" + bytes([251, 239, 190, 255] * 2) for _ in range(8))
+    data = bytes([0x30, len(numbers)]) + numbers
+    plain, safe = base64.b64encode(data).decode(), base64.urlsafe_b64encode(data).decode()
+    assert re.search("[+/]", plain) and re.search("[_-]", safe[40:])
+    lines = ["-----BEGIN RSA PRIVATE KEY-----", *re.findall(".{1,64}", plain), "-----END RSA PRIVATE KEY-----"]
+    forms = [
+        "\n".join(lines), "\\n".join(lines), "\\r\\n".join(lines), "\\\\n".join(lines), "\\n".join(lines).replace("/", "\\/"),
+        '\\n"\n    "'.join(lines), "\\n' +\n    '".join(lines), plain, safe, safe.rstrip("="),
+    ]
+    out = {r.doc_id: r.spans for r in secret_scan.scanned(table(spark, [(i, f'{{"k": "{x}"}}', None) for i, x in enumerate(forms)])).collect()}
+    assert out == {i: f"key:7:{7 + len(x)}" for i, x in enumerate(forms)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults: one word, and one stem with changing ends.
     rng = random.Random(3)
