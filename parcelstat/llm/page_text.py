@@ -20,12 +20,30 @@ from parcelstat.llm.page_samples import LAYOUTS, WORDS
 from parcelstat.llm.wordhash import small_batches
 from parcelstat.session import table_path
 
+_INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br input".split())
+#: Elements without content of their own. A head may lack its end tag; what it holds has no text apart from the title.
+_VOID = set("area base br col embed head hr img input link meta source track wbr".split())
+#: An element of HTML ends a drawing that lacks its end tag.
+_NOT_DRAWN = "b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|menu|meta|nobr|ol|p|pre|ruby|s|small|span|strong|strike|sub|sup|table|tt|u|ul|var|article|aside|footer|header|main|nav|section"
+#: Parts without text of the page, then other tags.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|select|textarea|iframe|button)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"<]*"|'[^'<]*'|[^'"<>])*+)>""",
+    "|".join(
+        (
+            r"<!--.*?(?:-->|\Z)",
+            r"<(script|style|noscript|template|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)",
+            r"<title\b[^>]*>.*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)",
+            rf"<svg\b[^>]*(?:(?<=/)>|>[^<]*+(?:(?:<foreignObject\b.*?</foreignObject\s*>|<(?!/svg\b|/?(?:{_NOT_DRAWN})[\s/>]))[^<]*+)*+(?:</svg\s*>)?)",
+            # Without an end tag of their own, these end with the block they are in.
+            *(
+                rf"<{x}\b[^>]*>(?:[^<]*+(?:<(?!/?{x}\b)[^<]*+)*+</{x}\s*>|[^<]*+(?:(?:<!--.*?-->|</?(?:{'|'.join(sorted(_INLINE))}|option|optgroup)(?=[\s/>]))[^<]*+)*+)"
+                for x in ("button", "select")
+            ),
+            r"<[!?][^>]*>",
+            r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"<]*"|'[^'<]*'|[^'"<>])*+)>""",
+        )
+    ),
     re.DOTALL | re.IGNORECASE,
 )
-_INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br input".split())
-_VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: An element of these ends by the start of another one of the same row.
 _CLOSED_BY = {t: group for group in ({"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}) for t in group}
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -61,8 +79,6 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], float, bool]]:
         read(html[at : m.start()])
         at = m.end()
         if not m[3]:
-            if m[1] and m[1].lower() == "head":
-                end()
             continue
         tag = m[3].lower()
         if tag not in _INLINE:

@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 from parcelstat.llm import page_text, url_rules
 
 
@@ -18,6 +20,23 @@ def test_blocks_of_untidy_markup():
     assert [b[0] for b in page_text.blocks(page)] == ["a", "b", "x &lt; y z", "w"]
 
 
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<html><head><meta charset=utf-8><title>t</title><body><p>a</p><p>b</p>", ["a", "b"]),
+        ("<head><title>t</title><style>p {}</style><p>a<p>b", ["a", "b"]),
+        ("<title>t</title><p>a", ["a"]),
+        ("<head><title>t</head><body><p>a", ["a"]),
+        ("<p>a <svg class=x /> b</p><p>c</p>", ["a b", "c"]),
+        ("<p>a</p><svg><g><text>no</text></g><p>b</p><svg><title>no</title><path/></svg><p>c", ["a", "b", "c"]),
+        ("<div><button>no <b>no</b></div><p>a</p><button><div>no</div></button><p>b", ["a", "b"]),
+        ("<div><select><option>no<!-- <p> --><option>no</div><p>a</p><select><option>no</select><p>b", ["a", "b"]),
+    ],
+)
+def test_missing_end_tags_drop_no_text(page, texts):
+    assert [b[0] for b in page_text.blocks(page)] == texts
+
+
 def test_decoding_finds_the_best_sequence():
     from itertools import product
 
