@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelstat.llm.decontaminate import without_leaks
 from parcelstat.llm.mixing import fair_mix
 from parcelstat.llm.secret_scan import redacted
-from parcelstat.llm.set_join import near_copies
+from parcelstat.llm.set_join import near_copy_rows
 from parcelstat.llm.toxicity import trained, without_toxic
 from parcelstat.session import scratch_path, table_path
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, the same for rows that are equal in all columns only."""
+    return docs.withColumn("row_key", F.xxhash64(*docs.columns))
+
+
+def one_of_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each row_key of ``chosen``, with the other columns of ``chosen``."""
+    # The join has sorted the rows by key, so counting equal ones moves nothing.
+    turn = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    return keyed(docs).join(chosen, "row_key").withColumn("turn", turn).where("turn = 1").drop("turn", "row_key")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out toxic documents."""
     return without_toxic(docs, trained(docs, spark.read.parquet(table_path(sf_dir, "labels"))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-copies, the one with the smallest doc_id. Documents without words and
-    those without doc_id stay."""
-    first = near_copies(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    """Keeps one row of each group of near-copies, the one with the smallest doc_id and of these the smallest row_key; one
+    without doc_id only if none has one. Of documents without words only repeated rows go."""
+    rows = near_copy_rows(keyed(docs).select("doc_id", "text", F.col("row_key").alias("row")))
+    alone = F.when(F.col("n_shingles") == 0, F.col("row"))
+    first = rows.groupBy("root", alone.alias("alone")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    return one_of_each(docs, first.select(F.col("first.row").alias("row_key")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,11 +50,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix in the order of training, with ``taken``, how many words to train on, repeats included.
-
-    A document without doc_id can't be scheduled and is left out."""
-    mix = fair_mix(docs).where("taken > 0").groupBy("doc_id").agg(F.max("size").alias("size"), F.sum("taken").alias("taken"), F.min("finish").alias("finish"))
-    return docs.join(mix, "doc_id").orderBy("finish", "doc_id")
+    """The documents of the mix in the order of training, with ``taken``, how many words to train on, repeats included. Equal rows become one that takes the words of all."""
+    mix = fair_mix(keyed(docs), keys=["row_key"]).where("taken > 0").groupBy("row_key").agg(F.max("size").alias("size"), F.sum("taken").alias("taken"), F.min("finish").alias("finish"))
+    return one_of_each(docs, mix).orderBy("finish", "doc_id")
 
 
 STAGES = [

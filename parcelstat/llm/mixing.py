@@ -38,8 +38,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, pas
     return sources.select("source", "rows", "source_size", F.least(most, F.col("weight") * level).alias("target"))
 
 
-def fair_mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, passes: int = 2, seed: int = 0) -> DataFrame:
-    """The rows of ``documents`` (doc_id, text, source) as doc_id, source, size, source_size, target, taken and finish.
+def fair_mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, passes: int = 2, seed: int = 0, keys: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``documents`` (doc_id, text, source) as doc_id, source, size, source_size, target, taken and finish,
+    with their columns ``keys``.
 
     Every source queues its documents in shuffled order, again and again. A document's virtual finish time is the number
     of its source's words up to its end, divided by the source's target, so all sources have met their targets at time 1,
@@ -51,7 +52,7 @@ def fair_mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
     own in the queue. An empty table gives no rows.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    sizes = documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sizes = documents.select("doc_id", "source", *keys, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     sizes = sizes.checkpoint()  # the texts are read once
     targets = source_targets(sizes, weights, share, passes)
     named = targets.withColumnRenamed("source", "of")
@@ -62,7 +63,7 @@ def fair_mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
     slices = queued.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(F.col("source").alias("of"), F.col("slice").alias("cut"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("skipped"))
-    within = Window.partitionBy("source", "slice").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("source", "slice").orderBy("place", "doc_id", "size", *keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     queued = queued.withColumn("up_to", F.sum("size").over(within))
     queued = queued.join(slices, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("cut")))
     end = F.col("up_to") + F.col("skipped")
@@ -70,7 +71,7 @@ def fair_mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
         (F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - (end - F.col("size") + F.col("source_size") * k))) for k in range(passes)),
         F.lit(0),
     )
-    return queued.select("doc_id", "source", "size", "source_size", "target", served.cast("long").alias("taken"), F.try_divide(end, "target").alias("finish"))
+    return queued.select("doc_id", "source", "size", "source_size", "target", served.cast("long").alias("taken"), F.try_divide(end, "target").alias("finish"), *keys)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

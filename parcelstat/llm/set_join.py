@@ -221,9 +221,14 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
     rows without doc_id take part, and get null if nothing linked with them has one. Further columns are ignored.
     Shingles and sets are told apart by 64-bit hashes.
     """
-    spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
-    texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    out = near_copy_rows(documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row")), width, percent)
+    return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def near_copy_rows(texts: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, row, n_shingles, root and component_id for each row of ``texts`` (doc_id, text, row), where equal values of
+    ``row``, a long, mean equal texts. Linked texts share their root; texts without words all have the same one and no component_id. See :func:`near_copies`."""
+    ensure_checkpoint_dir(texts.sparkSession)
     docs = described(texts, width, percent, shingle_frequencies(texts, width)).checkpoint()
     classes = docs.where("size > 0").groupBy("class").agg(F.min("row").alias("row"), F.first("size").alias("size"), F.first("firsts").alias("firsts"), F.first("sketch").alias("sketch"))
     index = classes.select("class", "size", F.posexplode("firsts").alias("position", "shingle"))
@@ -243,10 +248,10 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
     members = texts.select("row", "text").join(candidates, "row")
     links = _in_blocks(members, "group", F.col("total") / GROUP_BLOCK).select("blocks", "class", "text").groupBy("blocks").applyInArrow(_group_edges(width, percent), "a long, b long")
     found = components(links)
-    labelled = docs.select("doc_id", "class", "size").join(found, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class"))
+    labelled = docs.select("doc_id", "row", "class", "size").join(found, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class"))
     least = labelled.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     out = labelled.join(least, "root", "left")
-    return out.select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return out.select("doc_id", "row", F.col("size").alias("n_shingles"), "root", F.when(F.col("size") > 0, F.col("component_id")).alias("component_id"))
 
 
 def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
