@@ -5,6 +5,7 @@ import json
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -192,3 +193,13 @@ def test_licences(spark, gap):
     rows = [(1, f"Text here.\nReleased under{gap}the MIT license", None), (2, "Released the hounds under the licence of the night.", None), (3, None, None), (None, "licensed under CC BY-NC 4.0!", None)]
     out = {(r.doc_id, r.line, r.licence) for r in license_scan.licences(table(spark, rows)).collect()}
     assert out == {(1, 1, "MIT"), (None, 0, "CC-BY-NC-4.0")}
+
+
+def test_licence_notices_across_and_within_lines(spark):
+    wrap = lambda text, width: "\n".join(" * " + x for x in textwrap.wrap(text, width))
+    rows = [(i, f"Some words\nbefore it.\n{wrap(text, 60)}\nand some\nafter it.", None) for i, (_, text) in enumerate(license_scan.NOTICES)]
+    rows += [(100 + i, f"Some words before it. {text} And some after it, in one line.", None) for i, (_, text) in enumerate(license_scan.NOTICES)]
+    rows += [(200, "It was released under the MIT umbrella of projects.", None)]
+    out = sorted((r.doc_id, r.line, r.licence) for r in license_scan.licences(table(spark, rows)).collect())
+    names = [name for name, _ in license_scan.NOTICES]
+    assert out == [(i, 2, x) for i, x in enumerate(names)] + [(100 + i, 0, x) for i, x in enumerate(names)]
