@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelstat.llm.byte_bpe import ByteBpe, ranks_of_lines
 from parcelstat.llm.wordhash import small_batches
 from parcelstat.session import table_path
 
-#: How the vocabulary's texts are split before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+def _encoding(ranks: bytes) -> tuple[ByteBpe, np.ndarray]:
     """The encoding of a rank file, and how many bytes each token stands for."""
-    pairs = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    pairs = ranks_of_lines(ranks)
     sizes = np.zeros(max(pairs.values()) + 1, np.int64)
     sizes[list(pairs.values())] = [len(x) for x in pairs]
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=pairs, special_tokens={}), sizes
+    return ByteBpe(pairs), sizes
 
 
 def section_tokens(text: bytes, sizes: np.ndarray) -> tuple[np.ndarray, int]:
@@ -49,7 +45,7 @@ def counted(documents: DataFrame, ranks: bytes) -> DataFrame:
         for batch in small_batches(batches, "text"):
             out = []
             for text in batch["text"].to_pylist():
-                tokens = np.array(encoding.encode_ordinary(text or ""), np.int64)
+                tokens = np.array(encoding.encode(text or ""), np.int64)
                 out.append((len(tokens), *section_tokens((text or "").encode(), sizes[tokens])))
             n, lines, crossing = zip(*out, strict=True)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(lines, pa.list_(pa.int64())), pa.array(crossing, pa.int64())], ["doc_id", "n_tokens", "line_tokens", "n_crossing"])

@@ -185,7 +185,7 @@ def test_tokens_are_attributed_once(spark):
     assert [len(out[k].line_tokens) for k in (1, 2, None, 3)] == [5, 1, 1, 1] and out[2].n_tokens == 0
     encoding, sizes = token_counts._encoding(ranks)
     text = rows[0][1]
-    assert sum(sizes[encoding.encode_ordinary(text)]) == len(text.encode())
+    assert sum(sizes[encoding.encode(text)]) == len(text.encode())
 
 
 @pytest.mark.parametrize("gap", [" ", "  "])
