@@ -24,11 +24,11 @@ from parcelstat.llm.wordhash import small_batches
 from parcelstat.session import table_path
 
 _SPACE = "▁"
-#: Ways to cut a text, finest first: runs of letters and of other characters, or words, each with the white space before it.
-#: The first one that cuts no piece of the vocabulary is used.
-_CUTS = (rf"{_SPACE}*[^\W\d_¹²³]+|{_SPACE}*(?:(?!{_SPACE})[\W\d_¹²³])+|{_SPACE}+", rf"{_SPACE}*[^{_SPACE}]+|{_SPACE}+", ".+")
+#: Cuts a text into runs of letters and runs of other characters, each with the white space before it. Vocabularies whose
+#: pieces it would cut do without.
+_RUNS = rf"{_SPACE}*[^\W\d_¹²³]+|{_SPACE}*(?:[^\w{_SPACE}]+|[\d_¹²³]+)+|{_SPACE}+"
 #: Longer parts of texts, and more of them, are not kept for later.
-_KEPT_CHARS, _KEPT_PARTS = 40, 500_000
+_KEPT_CHARS, _KEPT_PARTS = 40, 1_000_000
 
 
 class PieceTable:
@@ -41,14 +41,16 @@ class PieceTable:
         self.pieces = {i: lib.id_to_piece(i) for i in normal}
         self.ids = {x: i for i, x in self.pieces.items()}
         self.scores = {x: lib.get_score(i) for i, x in self.pieces.items()}
+        self.sizes = {-1: 1} | {i: len(x) for i, x in self.pieces.items()}
         self.automaton = ahocorasick.Automaton()
         for i, x in self.pieces.items():
             self.automaton.add_word(x, (i, len(x)))
         self.automaton.make_automaton()
         self.histories: dict[int, tuple[list[float], list[str], list[str]]] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        #: For each token which ones may follow it, as far as this was asked.
+        self.followers: dict[int, dict[int, bool]] = {i: {} for i in (-1, *self.pieces)}
         self.parts: dict[str, tuple[int, ...]] = {}
-        self.cut = re.compile(next(cut for cut in _CUTS if not any(len(re.findall(cut, x, re.DOTALL)) > 1 for x in self.ids)), re.DOTALL)
+        self.runs = re.compile(".+" if any(len(re.findall(_RUNS, x)) > 1 for x in self.ids) else _RUNS, re.DOTALL)
 
     def merges(self, text: str) -> tuple[list[float], list[str], list[str]]:
         """How a piece comes about: the scores of its merges in turn, then its first and its last part before, between and after
@@ -85,47 +87,46 @@ class PieceTable:
                 i += 1
             else:
                 j += 1
-        self.pairs[before, token] = fits
+        self.followers[before][token] = fits
         return fits
 
-    def last_tokens(self, text: str) -> list[tuple[int, int]]:
-        """(token, length) for each prefix of a text: its last token, or -1 for a last character without a piece."""
-        table = [(-1, 1)] * len(text)
-        end = -1
-        pairs = self.pairs
-        for at, (token, length) in self.automaton.iter(text):
-            if at == end:
+    def last_tokens(self, text: str) -> list[int]:
+        """For each prefix of a text its last token, or -1 for a last character without a piece."""
+        table, at = [-1] * (len(text) + 1), -1
+        followers = self.followers
+        after = [followers[-1]] * (len(text) + 1)  # what may follow each prefix
+        for end, (token, length) in self.automaton.iter(text):
+            if end == at:
                 continue  # this prefix has its token
-            start = at - length
-            before = table[start][0] if start >= 0 else -1
-            fits = pairs.get((before, token))
-            if fits or fits is None and self.compatible(before, token):
-                table[at] = token, length
-                end = at
-        return table
-
-    def part_ids(self, text: str) -> tuple[int, ...]:
+            start = end + 1 - length
+            fits = after[start].get(token)
+            if fits or fits is None and self.compatible(table[start - 1], token):
+                table[end], after[end + 1] = token, followers[token]
+                at = end
+        return table[:-1]
+
+    def run_ids(self, text: str) -> tuple[int, ...]:
         """The ids of a part of a text, recovered from its end."""
         table, out, at = self.last_tokens(text), [], len(text) - 1
         while at >= 0:
-            token, length = table[at]
+            token = table[at]
             out += [token] if token >= 0 else [self.library.piece_to_id(f"<0x{b:02X}>") for b in reversed(text[at].encode())]
-            at -= length
+            at -= self.sizes[token]
         return tuple(reversed(out))
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text."""
         out: list[int] = []
-        parts = self.parts
-        for part in self.cut.findall(self.library.normalize(text)):
-            found = parts.get(part)
-            if found is None:
-                found = self.part_ids(part)
-                if len(part) <= _KEPT_CHARS:
-                    if len(parts) >= _KEPT_PARTS:
-                        parts.clear()
-                    parts[part] = found
-            out += found
+        known = self.parts
+        for run in self.runs.findall(self.library.normalize(text)):
+            ids = known.get(run)
+            if ids is None:
+                ids = self.run_ids(run)
+                if len(run) <= _KEPT_CHARS:
+                    if len(known) >= _KEPT_PARTS:
+                        known.clear()
+                    known[run] = ids
+            out += ids
         return out
 
 
