@@ -25,6 +25,7 @@ _NON_FINITE = ["nan", "+nan", "-nan", "infinity", "+infinity", "-infinity", "inf
 
 _FIELDS = "__request_fields"
 _PARSED = "__request_values"
+_SEAL = "__request_seal"
 
 
 def _parse_field(fields: Column, name: Column) -> Column:
@@ -56,9 +57,13 @@ def with_request_checks(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Append ``is_valid``, ``errors`` and the nine parsed doubles (NULL when invalid)."""
     body = F.col(body_col)
     names = F.array(*[F.lit(n) for n in FEATURES])
-    # As the only element of an array, a body can't be followed by other text or by a second object.
-    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    parsed = df.select("*", F.when(F.size(listed) == 1, F.get(listed, F.lit(0))).alias(_FIELDS))
+    # The parser stops at the end of the array, so a body could close it and go on with other text. An element behind the
+    # body, named by the body's hash, shows that it was read to its end and is one object.
+    seal = F.xxhash64(body).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(',{"'), seal, F.lit('":""}]')), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    sealed = df.select("*", listed.alias(_FIELDS), seal.alias(_SEAL))
+    whole = (F.size(_FIELDS) == 2) & F.map_contains_key(F.get(_FIELDS, F.lit(1)), F.col(_SEAL))
+    parsed = sealed.withColumn(_FIELDS, F.when(whole, F.get(_FIELDS, F.lit(0)))).drop(_SEAL)
     fields = parsed.select("*", F.transform(names, lambda n: _parse_field(F.col(_FIELDS), n)).alias(_PARSED))
     errors = (
         F.when(body.isNull(), F.array(F.lit("body is NULL")))

@@ -78,6 +78,11 @@ def basket_features(n_lines: F.Column, price: F.Column, freight: F.Column, weigh
 
 def order_rollup(orders_clean: DataFrame, reviews: DataFrame, lines: DataFrame,
                  products_clean: DataFrame) -> DataFrame:
+    """The roll-up of :func:`basket_rollup`, with the baskets made from lines and products."""
+    return basket_rollup(orders_clean, reviews, order_baskets(lines, products_clean))
+
+
+def basket_rollup(orders_clean: DataFrame, reviews: DataFrame, baskets: DataFrame) -> DataFrame:
     """One row per (order, review score, delivery days, deviation, delay flag).
 
     Reviews are kept with NULL scores and repeats; NULL keys group together.
@@ -85,11 +90,10 @@ def order_rollup(orders_clean: DataFrame, reviews: DataFrame, lines: DataFrame,
     """
     o = orders_clean.select("order_id", "actual_delivery_days", "delivery_diff_days", "is_delayed")
     r = reviews.select("order_id", "review_score")
-    b = order_baskets(lines, products_clean)
     keys = ["order_id", "review_score", "actual_delivery_days", "delivery_diff_days", "is_delayed"]
     grouped = (
         o.join(r, on="order_id", how="inner")
-        .join(b, on="order_id", how="inner")
+        .join(baskets, on="order_id", how="inner")
         .groupBy(*keys)
         .agg(
             F.sum("n_lines").alias("n"),
@@ -117,7 +121,11 @@ TRAINING_COLUMNS: list[str] = ["order_id", "is_low_rating", *FEATURES]
 def training_table(orders_clean: DataFrame, reviews: DataFrame, lines: DataFrame,
                    products_clean: DataFrame) -> DataFrame:
     """The model's training rows: label and nine features, rows with a NULL dropped."""
-    rolled = order_rollup(orders_clean, reviews, lines, products_clean)
+    return training_rows(order_rollup(orders_clean, reviews, lines, products_clean))
+
+
+def training_rows(rolled: DataFrame) -> DataFrame:
+    """Label and features of rolled-up rows, without those that lack one."""
     return rolled.select(
         "order_id",
         low_rating_label(F.col("review_score")).alias("is_low_rating"),

@@ -111,26 +111,30 @@ def _generate_partition(generator_factory: Callable[[], Generator]):
         generator = None
         for pdf in batches:
             texts, errors = [], []
-            for prompt in pdf["prompt"]:
-                try:
-                    if generator is None:
-                        generator = generator_factory()
-                    text = generator(prompt)
-                    if text is None:
-                        raise ValueError("the generator returned no text")
-                    texts.append(str(text).strip())
-                    errors.append(None)
-                except Exception as exc:  # one failed draft must not fail the job
-                    texts.append(GENERATION_FAILED_TEXT)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            out = pdf.drop(columns=["prompt"])
-            out["retention_strategy"] = texts
-            out["error"] = errors
-            yield out
+            for prompt, text, error in zip(pdf["prompt"], pdf["retention_strategy"], pdf["error"]):
+                if isinstance(prompt, str):
+                    try:
+                        if generator is None:
+                            generator = generator_factory()
+                        text, error = generator(prompt), None
+                        if text is None:
+                            raise ValueError("the generator returned no text")
+                        text = str(text).strip()
+                    except Exception as exc:  # one failed draft must not fail the job
+                        text, error = GENERATION_FAILED_TEXT, f"{type(exc).__name__}: {exc}"
+                texts.append(text)
+                errors.append(error)
+            yield pdf.drop(columns=["prompt"]).assign(retention_strategy=texts, error=errors)
 
     return run
 
 
+def _generated(prompted: DataFrame, generator_factory: Callable[[], Generator]) -> DataFrame:
+    """Puts the generator's texts and errors in place where there is a ``prompt``."""
+    schema = T.StructType([f for f in prompted.schema.fields if f.name != "prompt"])
+    return prompted.mapInPandas(_generate_partition(generator_factory), schema)
+
+
 def attach_retention(
     scored: DataFrame,
     generator_factory: Callable[[], Generator] | None = None,
@@ -139,40 +143,36 @@ def attach_retention(
     """Add ``retention_strategy`` and ``error`` to scored requests.
 
     Low risk gets the fixed no-action text; without a generator, high risk
-    gets the not-configured notice (both in the JVM).  With a generator, only
-    valid high-risk rows travel to Python (``mapInPandas``), where the
-    generator is built once per partition and called once per row; a failing
-    call leaves a fallback text and the exception in ``error``.  Invalid
-    rows keep NULL text and carry their validation errors.
+    gets the not-configured notice (both in the JVM).  With a generator, all
+    rows pass Python once (``mapInPandas``), where the generator is built once
+    per partition and called for valid high-risk rows only; a failing call
+    leaves a fallback text and the exception in ``error``.  Invalid rows keep
+    NULL text and carry their validation errors.
     """
-    validation_error = F.when(~F.col("is_valid"), F.array_join(F.col("errors"), "; "))
+    text = (
+        F.when(~F.col("is_valid"), F.lit(None).cast("string"))
+        .when(F.col("is_high_risk"), F.lit(NOT_CONFIGURED_TEXT))
+        .otherwise(F.lit(NO_ACTION_TEXT))
+    )
+    error = F.when(~F.col("is_valid"), F.array_join(F.col("errors"), "; "))
+    routed = scored.withColumn("retention_strategy", text).withColumn("error", error)
     if generator_factory is None:
-        text = (
-            F.when(~F.col("is_valid"), F.lit(None).cast("string"))
-            .when(F.col("is_high_risk"), F.lit(NOT_CONFIGURED_TEXT))
-            .otherwise(F.lit(NO_ACTION_TEXT))
-        )
-        return scored.withColumn("retention_strategy", text).withColumn("error", validation_error)
-
-    high = F.col("is_valid") & F.col("is_high_risk")
-    rest = scored.where(~high | high.isNull()).withColumn(
-        "retention_strategy",
-        F.when(F.col("is_valid"), F.lit(NO_ACTION_TEXT)).otherwise(F.lit(None).cast("string")),
-    ).withColumn("error", validation_error)
-    return rest.unionByName(drafted_messages(scored, generator_factory, template))
+        return routed
+    prompt = F.when(F.col("is_valid") & F.col("is_high_risk"), fill_template(template, prompt_values(F.col("probability"))))
+    # Responses need few columns, so only these travel.
+    needed = [c for c in ("request_id", "order_id", "churn_probability", "is_high_risk", "is_valid", "retention_strategy", "error") if c in routed.columns]
+    return _generated(routed.select(*needed, prompt.alias("prompt")), generator_factory)
 
 
 def drafted_messages(scored: DataFrame, generator_factory: Callable[[], Generator],
                      template: str = DEFAULT_PROMPT_TEMPLATE) -> DataFrame:
     """The valid high-risk rows with the generator's text as ``retention_strategy``, or a fixed text and the ``error``."""
-    risky = scored.where(F.col("is_valid") & F.col("is_high_risk")).withColumn(
-        "prompt", fill_template(template, prompt_values(F.col("probability")))
-    )
-    out_schema = T.StructType(
-        [f for f in risky.schema.fields if f.name != "prompt"]
-        + [T.StructField("retention_strategy", T.StringType()), T.StructField("error", T.StringType())]
+    nothing = F.lit(None).cast("string")
+    risky = scored.where(F.col("is_valid") & F.col("is_high_risk")).select(
+        "*", fill_template(template, prompt_values(F.col("probability"))).alias("prompt"),
+        nothing.alias("retention_strategy"), nothing.alias("error"),
     )
-    return risky.mapInPandas(_generate_partition(generator_factory), out_schema)
+    return _generated(risky, generator_factory)
 
 
 RESPONSE_COLUMNS: Sequence[str] = (

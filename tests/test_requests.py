@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
 
@@ -159,3 +160,26 @@ def test_body_is_exactly_one_json_object(spark):
     bodies = {1: (good, True), 2: (good + " trailing", False), 3: (good + good, False), 4: (f"{good},{good}", False), 5: (good.replace('"', "'"), False), 6: (f"[{good}]", False), 7: (f" {good}\n", True)}
     out = {r["request_id"]: r["is_valid"] for r in req.validate_requests(_requests(spark, bodies)).collect()}
     assert out == {k: valid for k, (_, valid) in bodies.items()}
+
+
+def test_text_after_the_object_is_refused(spark):
+    good = _body()
+    tails = ["", "  ", "]", "] any text", "],", ", {}", '] [{"a": "b"}', ',{"1":""}]', "}", " x"]
+    bodies = {i: (good + tail, i < 2) for i, tail in enumerate(tails)} | {98: (f"[{good}]", False), 99: (f"{good}]]", False)}
+    out = {r["request_id"]: r["is_valid"] for r in req.validate_requests(_requests(spark, bodies)).collect()}
+    assert out == {k: valid for k, (_, valid) in bodies.items()}
+
+
+def test_generator_reads_requests_once(spark, sf001):
+    from parcelstat.plans.common import stored_model
+    from parcelstat.plans.requests import score_requests_frame
+
+    model = stored_model(spark, sf001)
+    rows = spark.read.parquet(os.path.join(sf001, "risk_requests.parquet")).dropDuplicates(["request_id"])
+    out = score_requests_frame(rows, model, req.template_drafter)
+    assert out._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    plain = {r.request_id: r for r in score_requests_frame(rows, model).collect()}
+    for r in out.collect():
+        same = plain[r.request_id]
+        assert (r.churn_probability, r.is_high_risk, r.status, r.error) == (same.churn_probability, same.is_high_risk, same.status, same.error)
+        assert r.retention_strategy.startswith("We are sorry") if r.is_high_risk else r.retention_strategy == same.retention_strategy
