@@ -12,11 +12,12 @@ import argparse
 import inspect
 import sys
 
-from parcelstat.plans import analysis, frozen, modeling, quality, requests
+from parcelstat.plans import analysis, backtest, campaign, frozen, loyalty, modeling, quality, requests, uncertainty, upkeep
 from parcelstat.streaming import requests as stream_requests
 from parcelstat.streaming import reviews as stream_reviews
+from parcelstat.streaming import sellers
 
-_MODULES = (analysis, quality, frozen, modeling, requests, stream_requests, stream_reviews)
+_MODULES = (analysis, loyalty, uncertainty, quality, frozen, modeling, backtest, campaign, upkeep, requests, stream_requests, stream_reviews, sellers)
 # Functions with a job's signature that are building blocks, not jobs.
 _NOT_JOBS = {"request_stream"}
 

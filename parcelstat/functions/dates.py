@@ -49,3 +49,22 @@ def delay_flag(delivered: Column, estimated: Column, as_of: str | dt.date | None
 def month_start(ts: Column) -> Column:
     """First day of the calendar month of ``ts``, as DATE."""
     return F.trunc(ts.cast("date"), "month")
+
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970 to a TIMESTAMP_NTZ, whatever the session's zone."""
+    return ((ts - F.lit(_EPOCH).cast("timestamp_ntz")).cast("decimal(24,6)") * 1_000_000).cast("long")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The TIMESTAMP_NTZ of :func:`epoch_micros`."""
+    seconds = (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
+def event_clock(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ as TIMESTAMP, which watermarks need, read as UTC."""
+    return F.timestamp_micros(epoch_micros(ts))

@@ -21,19 +21,20 @@ def retention_campaign(
     generator_factory: Callable[[], req.Generator] | None = req.template_drafter,
     template: str = req.DEFAULT_PROMPT_TEMPLATE,
     output_path: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """A message for each buyer whose latest delivered order is likely to be rated badly.
 
     Only a buyer's latest scored order counts (ties: the highest order_id), however risky earlier ones were. The generator
     is called for these buyers alone; a fixed text stands in where it fails or is missing. The campaign is written to
     ``output_path`` (default: a fresh folder under the shared checkpoint folder) and read back, so that no message is
-    drafted anew.
+    drafted anew. Risks come from the trained model saved at ``model_path``, or from the stored one.
     """
     shoppers = common.tables(spark, data_dir, "shoppers")["shoppers"]
     buyers = shoppers.select("customer_id", "customer_unique_id").where("customer_unique_id IS NOT NULL").distinct()
     order = F.struct("order_id", "probability", "is_high_risk", *FEATURES)
     latest = (
-        frozen.scored_orders(spark, data_dir, as_of)
+        frozen.scored_orders(spark, data_dir, as_of, model_path)
         .join(buyers, "customer_id")
         .groupBy("customer_unique_id")
         .agg(F.max_by(order, F.struct("purchase_time", "order_id")).alias("latest"))

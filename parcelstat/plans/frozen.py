@@ -1,4 +1,4 @@
-"""Jobs around the stored tree model: scoring, splits, evaluation and SHAP."""
+"""Jobs around a finished tree model: scoring, splits, evaluation and SHAP."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from parcelstat.functions.dates import month_start
 from parcelstat.operators import curves
+from parcelstat.operators.gbt import with_probability
 from parcelstat.operators.orders import cohort_of
 from parcelstat.operators.shap import shap_arrays, shap_long, shap_summary
 from parcelstat.operators.split import VALIDATION, hash_split, ordered_split
-from parcelstat.plans import common
+from parcelstat.plans import common, modeling
 from parcelstat.plans.common import AsOf
 from parcelstat.schemas import FEATURES
 from parcelstat.session import scratch_path
@@ -137,21 +138,21 @@ def shap_by_cohort(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> Da
     )
 
 
-def scored_orders(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Nine inputs per delivered order built from the order tables, scored by the stored model."""
-    model = common.stored_model(spark, data_dir)
-    scored = model.score(common.order_feature_rows(spark, data_dir, as_of))
+def scored_orders(spark: SparkSession, data_dir: str, as_of: AsOf = None, model_path: str | None = None) -> DataFrame:
+    """Nine inputs per delivered order built from the order tables, scored by the trained model saved at ``model_path`` or by
+    the stored node table. A missing model fails before any order is read."""
+    scored = with_probability(modeling.scoring_model(spark, data_dir, model_path), common.order_feature_rows(spark, data_dir, as_of))
     return scored.withColumn("is_high_risk", F.col("probability") >= F.lit(HIGH_RISK))
 
 
 def score_orders_from_tables(spark: SparkSession, data_dir: str, as_of: AsOf = None,
-                             output_path: str | None = None) -> DataFrame:
+                             output_path: str | None = None, model_path: str | None = None) -> DataFrame:
     """Score every delivered order from the order tables and write the scores as a table.
 
     The table goes to ``output_path`` (default: a fresh folder under the
     shared checkpoint folder) and the returned DataFrame reads it back.
     """
-    out = scored_orders(spark, data_dir, as_of).select(
+    out = scored_orders(spark, data_dir, as_of, model_path).select(
         "order_id", "customer_id", *FEATURES, "probability", "is_high_risk"
     )
     path = output_path or scratch_path(spark, "scored-orders")
@@ -159,23 +160,37 @@ def score_orders_from_tables(spark: SparkSession, data_dir: str, as_of: AsOf = N
     return spark.read.parquet(path)
 
 
-def high_risk_orders_top_k(spark: SparkSession, data_dir: str, as_of: AsOf = None, k: int = 100) -> DataFrame:
+def score_orders_trained(spark: SparkSession, data_dir: str, as_of: AsOf = None, output_dir: str | None = None,
+                         trials: int = 10, seed: int = 42) -> DataFrame:
+    """Train a model and score every delivered order with it.
+
+    Under ``output_dir`` (default: a fresh folder under the shared checkpoint folder) lie what
+    :func:`~parcelstat.plans.modeling.train_and_explain` writes, its ``model`` included, and the ``scored-orders``. The risk
+    reports, the top list and the retention campaign take this model's path too.
+    """
+    out = (output_dir or scratch_path(spark, "trained-scores")).rstrip("/")
+    modeling.train_and_explain(spark, data_dir, as_of, out, trials, seed)
+    return score_orders_from_tables(spark, data_dir, as_of, f"{out}/scored-orders", f"{out}/model")
+
+
+def high_risk_orders_top_k(spark: SparkSession, data_dir: str, as_of: AsOf = None, k: int = 100,
+                           model_path: str | None = None) -> DataFrame:
     """The k orders most at risk (ties: order_id ascending), for a retention queue.
 
     ``orderBy(...).limit(k)`` plans as a TakeOrderedAndProject: every
     partition keeps its own top k and only those reach the final merge.
     """
-    top = scored_orders(spark, data_dir, as_of).select("order_id", "customer_id", "probability").orderBy(
+    top = scored_orders(spark, data_dir, as_of, model_path).select("order_id", "customer_id", "probability").orderBy(
         F.desc("probability"), F.asc("order_id")
     ).limit(k)
     order = Window.orderBy(F.desc("probability"), F.asc("order_id"))
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "order_id", "customer_id", "probability")
 
 
-def risk_by_state(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+def risk_by_state(spark: SparkSession, data_dir: str, as_of: AsOf = None, model_path: str | None = None) -> DataFrame:
     """Mean risk, high-risk and delayed orders per customer state."""
     shoppers = common.tables(spark, data_dir, "shoppers")["shoppers"].select("customer_id", "customer_state")
-    rows = scored_orders(spark, data_dir, as_of).join(shoppers, "customer_id", "left")
+    rows = scored_orders(spark, data_dir, as_of, model_path).join(shoppers, "customer_id", "left")
     return rows.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count(F.when(F.col("is_high_risk"), 1)).alias("high_risk_orders"),
@@ -184,9 +199,9 @@ def risk_by_state(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> Dat
     )
 
 
-def risk_drift_by_month(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+def risk_drift_by_month(spark: SparkSession, data_dir: str, as_of: AsOf = None, model_path: str | None = None) -> DataFrame:
     """Monthly mean predicted risk, high-risk share and delayed share."""
-    rows = scored_orders(spark, data_dir, as_of).withColumn("purchase_month", month_start(F.col("purchase_time")))
+    rows = scored_orders(spark, data_dir, as_of, model_path).withColumn("purchase_month", month_start(F.col("purchase_time")))
     return rows.groupBy("purchase_month").agg(
         F.count(F.lit(1)).alias("orders"),
         F.avg("probability").alias("mean_probability"),

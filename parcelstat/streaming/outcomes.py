@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelstat.functions.dates import event_clock
 from parcelstat.operators.gbt import with_probability
 from parcelstat.operators.orders import low_rating_label
 from parcelstat.operators.requests import HIGH_RISK_THRESHOLD
@@ -21,10 +22,11 @@ def matched_outcomes(requests: DataFrame, reviews: DataFrame, model: TreeEnsembl
     more. ``slack`` is how far rows of one stream may lie behind its latest one. How far one stream runs ahead of the other doesn't matter, since
     the slower one sets the clock of both.
     """
-    scored = with_probability(model, requests).select("order_id", "sent_at", "probability").withWatermark("sent_at", slack)
-    written = reviews.where("review_score IS NOT NULL").select(F.col("order_id").alias("of"), F.col("review_answer_timestamp").alias("answered_at"), "review_score")
-    written = written.withWatermark("answered_at", slack)
-    inside = (F.col("answered_at") > F.col("sent_at")) & (F.col("answered_at") <= F.col("sent_at") + F.expr(f"INTERVAL {days} DAYS"))
+    scored = with_probability(model, requests).select("order_id", "sent_at", "probability", event_clock(F.col("sent_at")).alias("sent")).withWatermark("sent", slack)
+    answer = F.col("review_answer_timestamp")
+    written = reviews.where("review_score IS NOT NULL").select(F.col("order_id").alias("of"), answer.alias("answered_at"), "review_score", event_clock(answer).alias("answered"))
+    written = written.withWatermark("answered", slack)
+    inside = (F.col("answered") > F.col("sent")) & (F.col("answered") <= F.col("sent") + F.expr(f"INTERVAL {24 * days} HOURS"))
     joined = scored.join(written, (F.col("order_id") == F.col("of")) & inside)
     return joined.select(
         "order_id", "sent_at", "answered_at", "probability", (F.col("probability") >= F.lit(HIGH_RISK_THRESHOLD)).alias("is_high_risk"),

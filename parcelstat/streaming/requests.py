@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelstat.functions.dates import event_clock, from_epoch_micros
 from parcelstat.operators import requests as req
 from parcelstat.plans import common, modeling
 from parcelstat.plans.requests import score_requests_frame, scored_requests
@@ -68,7 +69,8 @@ def dedup_request_stream(spark: SparkSession, data_dir: str, output_path: str |
     target = StreamTarget.resolve(spark, "dedup-requests", output_path, checkpoint_path)
     stream = request_stream(spark, data_dir)
     if watermark_delay:
-        deduped = stream.withWatermark("sent_at", watermark_delay).dropDuplicatesWithinWatermark(["request_id"])
+        timed = stream.withColumn("__clock", event_clock(F.col("sent_at"))).withWatermark("__clock", watermark_delay)
+        deduped = timed.dropDuplicatesWithinWatermark(["request_id"]).drop("__clock")
     else:
         deduped = stream.dropDuplicates(["request_id"])
     writer = (
@@ -86,16 +88,17 @@ WINDOW_COLUMNS = ["window_end", "requests", "valid_requests", "high_risk_request
 
 def hourly_risk_counts(scored: DataFrame, watermark_delay: str | None = None) -> DataFrame:
     """Per hour of ``sent_at``: all, valid and high-risk requests and mean probability."""
+    scored = scored.withColumn("__clock", event_clock(F.col("sent_at")))
     if watermark_delay:
-        scored = scored.withWatermark("sent_at", watermark_delay)
-    agg = scored.groupBy(F.window("sent_at", "1 hour").alias("w")).agg(
+        scored = scored.withWatermark("__clock", watermark_delay)
+    agg = scored.groupBy(F.window("__clock", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("is_valid"), 1)).alias("valid_requests"),
         F.count(F.when(F.col("is_valid") & F.col("is_high_risk"), 1)).alias("high_risk_requests"),
         F.avg("probability").alias("mean_probability"),
     )
     return agg.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        from_epoch_micros(F.unix_micros("w.start")).alias("window_start"), from_epoch_micros(F.unix_micros("w.end")).alias("window_end"),
         "requests", "valid_requests", "high_risk_requests", "mean_probability",
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from parcelstat.functions.dates import epoch_micros, from_epoch_micros
 from parcelstat.operators.cleaning import DELIVERED
 from parcelstat.plans import common
 from parcelstat.schemas import SHOP_ORDERS
@@ -60,8 +61,7 @@ def delay_alerts(orders: DataFrame, sellers: DataFrame, gap: dt.timedelta = dt.t
     estimate; a pile-up goes on as long as the next late delivery follows within ``gap``.
     """
     late = orders.where((F.col("order_status") == DELIVERED) & (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")))
-    since = F.col("order_delivered_customer_date") - F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-    rows = late.select("order_id", (since.cast("decimal(24,6)") * 1_000_000).cast("long").alias("delivered_us")).join(sellers, "order_id")
+    rows = late.select("order_id", epoch_micros(F.col("order_delivered_customer_date")).alias("delivered_us")).join(sellers, "order_id")
     alerts = "array<struct<first_us:long,last_us:long,late_orders:long,alert_us:long>>"
     return rows.groupBy("seller_id").applyInPandasWithState(
         _updated(gap // _MICROSECOND, least), f"seller_id string, alerts {alerts}", "earliest array<array<long>>, last array<long>, orders array<long>", "update", GroupStateTimeout.NoTimeout
@@ -78,5 +78,5 @@ def seller_delay_alerts_stream(spark: SparkSession, data_dir: str, gap_days: int
     found = delay_alerts(orders, common.order_sellers(spark, data_dir), dt.timedelta(days=gap_days), least)
     run_available(found.writeStream.outputMode("update").option("checkpointLocation", target.checkpoint).foreachBatch(batch_folder_writer(target.output)))
     latest = latest_rows(spark, target.output, ["seller_id"], ["alerts"]).select("seller_id", F.inline("alerts"))
-    time = lambda us: (F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(secs=(F.col(us) / F.lit(1_000_000).cast("decimal(10,0)")).cast("decimal(18,6)")))
-    return latest.select("seller_id", time("first_us").alias("first_delivery"), time("last_us").alias("last_delivery"), "late_orders", time("alert_us").alias("alert_at"))
+    time = lambda us, name: from_epoch_micros(F.col(us)).alias(name)
+    return latest.select("seller_id", time("first_us", "first_delivery"), time("last_us", "last_delivery"), "late_orders", time("alert_us", "alert_at"))

@@ -105,3 +105,57 @@ def test_second_run_with_the_same_output_goes_on(spark, sf001, scratch):
         assert found == score_batch(spark, data).count() > 50 * (part + 1)
     with pytest.raises(ValueError, match="belong together"):
         score_stream(spark, data, output_path=os.path.join(scratch, "answers"), checkpoint_path=os.path.join(scratch, "other"))
+
+
+@pytest.mark.parametrize("ahead", ["requests", "reviews", "neither"])
+def test_outcomes_match_whichever_stream_runs_ahead(spark, scratch, ahead):
+    import datetime as dt
+    import random
+
+    from parcelstat.operators.trees import TreeEnsemble
+    from parcelstat.schemas import FEATURES
+    from parcelstat.streaming.outcomes import matched_outcomes, prediction_outcomes
+    from tests.test_trees import COLS, SMALL_MODEL
+
+    model = TreeEnsemble.from_rows([dict(zip(COLS, r)) for r in SMALL_MODEL])
+    rng, start = random.Random(3), dt.datetime(2023, 1, 1)
+    requests, reviews = [], [("o1", 3, start)]
+    for i in range(200):  # made-up orders over 200 days, with reviews up to 40 days later
+        sent = start + dt.timedelta(days=i)
+        requests.append((f"o{i}", sent, *[float(rng.randrange(9)) for _ in FEATURES]))
+        for days in rng.sample([-1, 0, 1, 29.9, 30, 30.1, 40], 2):
+            reviews += [(f"o{i}", rng.choice([None, 1, 2, 3, 5]), sent + dt.timedelta(days=days))] * rng.choice([1, 1, 2])
+    reviews.sort(key=lambda r: r[2])
+    tables = {
+        "requests": spark.createDataFrame(requests, "order_id string, sent_at timestamp_ntz, " + ", ".join(f"{f} double" for f in FEATURES)).coalesce(1).orderBy("sent_at"),
+        "reviews": spark.createDataFrame(reviews, "order_id string, review_score int, review_answer_timestamp timestamp_ntz").coalesce(1).orderBy("review_answer_timestamp"),
+    }
+    for name in tables:
+        os.makedirs(f"{scratch}/{name}")
+    times = {"requests": "sent_at", "reviews": "review_answer_timestamp"}
+
+    def arrive(name, first, last):
+        rows = tables[name].where((F.col(times[name]) >= F.lit(start + first * dt.timedelta(days=1))) & (F.col(times[name]) < F.lit(start + last * dt.timedelta(days=1))))
+        rows.write.mode("append").parquet(f"{scratch}/{name}")
+
+    def run():
+        streams = {name: spark.readStream.schema(t.schema).parquet(f"{scratch}/{name}") for name, t in tables.items()}
+        return prediction_outcomes(spark, streams["requests"], streams["reviews"], model, f"{scratch}/out", f"{scratch}/state")
+
+    for step in range(4):
+        for name in tables:
+            if name == ahead:
+                if step == 0:
+                    arrive(name, -5, 999)
+            else:
+                arrive(name, -5 if step == 0 else step * 70, (step + 1) * 70)
+        out = run()  # each run goes on from the checkpoint of the one before
+    want = matched_outcomes(tables["requests"], tables["reviews"], model).collect()
+    assert rows_of(out.collect()) == rows_of(want) and len(want) > 100
+    assert all(dt.timedelta() < r.answered_at - r.sent_at <= dt.timedelta(days=30) for r in want)
+    assert rows_of(run().collect()) == rows_of(want)
+
+
+def test_jobs_with_a_watermark_equal_those_without(spark, sf001):
+    for job in (dedup_request_stream, windowed_risk_counts_stream):
+        assert rows_of(job(spark, sf001, watermark_delay="3 days").collect()) == rows_of(job(spark, sf001).collect())
