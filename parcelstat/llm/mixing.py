@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstat.operators.prefix import totals_before
 from parcelstat.session import ensure_checkpoint_dir, table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Rows of one source that a task puts in order at once.
-SLICE_ROWS = 200_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, passes: int) -> DataFrame:
@@ -42,36 +40,32 @@ def fair_mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
     """The rows of ``documents`` (doc_id, text, source) as doc_id, source, size, source_size, target, taken and finish,
     with their columns ``keys``.
 
-    Every source queues its documents in shuffled order, again and again. A document's virtual finish time is the number
-    of its source's words up to its end, divided by the source's target, so all sources have met their targets at time 1,
-    when the total budget is spent. ``taken`` counts the words served until then, repeats included; the document
-    in service at time 1 counts in part. Sorted by ``finish``, the documents with taken > 0 interleave the sources in
-    proportion at any point.
+    Every source queues its documents in shuffled order, ``passes`` times. The virtual finish time of a document is the number
+    of its source's words up to its end, divided by the source's target. All queues are sorted by it into one, which is cut where
+    its words reach the total budget, the sum of the targets; there the last document counts in part. So each source gets its
+    target up to the size of a document. ``taken`` counts the words of a document before the cut, repeats included. Sorted by ``finish``, its first
+    finish time, the documents with taken > 0 interleave the sources in proportion at any point.
 
     Null texts have size 0 and are never taken; rows without a source form a source. Of equal rows each has a place of its
     own in the queue. An empty table gives no rows.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     sizes = documents.select("doc_id", "source", *keys, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    sizes = sizes.checkpoint()  # the texts are read once
+    sizes = sizes.withColumn("number", F.monotonically_increasing_id()).checkpoint()  # the texts are read once
     targets = source_targets(sizes, weights, share, passes)
-    named = targets.withColumnRenamed("source", "of")
-    queued = sizes.join(named, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    queued = queued.withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "size"))
-    # A source is cut into slices of its shuffled queue, so that no task has to order a whole one.
-    queued = queued.withColumn("slice", F.pmod(F.xxhash64("place"), F.ceil(F.col("rows") / SLICE_ROWS)))
-    slices = queued.groupBy("source", "slice").agg(F.sum("size").alias("words"))
-    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select(F.col("source").alias("of"), F.col("slice").alias("cut"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("skipped"))
-    within = Window.partitionBy("source", "slice").orderBy("place", "doc_id", "size", *keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    queued = queued.withColumn("up_to", F.sum("size").over(within))
-    queued = queued.join(slices, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("cut")))
-    end = F.col("up_to") + F.col("skipped")
-    served = sum(
-        (F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - (end - F.col("size") + F.col("source_size") * k))) for k in range(passes)),
-        F.lit(0),
-    )
-    return queued.select("doc_id", "source", "size", "source_size", "target", served.cast("long").alias("taken"), F.try_divide(end, "target").alias("finish"), *keys)
+    budget = targets.agg(F.round(F.sum("target")).cast("long")).first()[0] or 0
+    starts = totals_before(targets, ["source"], ["source_size"], suffix="_earlier").withColumnRenamed("source", "of")
+    # Sorted by source and shuffled within, so that a large source is dealt to many tasks like all others.
+    queue = sizes.select("number", "source", "size", F.xxhash64(F.lit(seed), "doc_id", "size").alias("place"))
+    queue = totals_before(queue, ["source", "place", "number"], ["size"], suffix="_ahead").join(starts, F.col("source").eqNullSafe(F.col("of")))
+    end = F.col("size_ahead") - F.col("source_size_earlier") + F.col("size")
+    turns = F.explode(F.sequence(F.lit(0), F.lit(passes - 1)))
+    queue = queue.where("size > 0").select("number", "size", end.alias("end"), "source_size", "target", turns.alias("turn"))
+    queue = queue.select("number", "size", ((F.col("end") + F.col("turn") * F.col("source_size")) / F.col("target")).alias("finish"))
+    merged = totals_before(queue, ["finish", "number"], ["size"], suffix="_ahead")
+    taken = merged.groupBy("number").agg(F.sum(F.greatest(F.lit(0), F.least(F.col("size"), F.lit(budget) - F.col("size_ahead")))).alias("taken"), F.min("finish").alias("finish"))
+    out = sizes.join(taken, "number", "left").join(targets.select(F.col("source").alias("of"), "source_size", "target"), F.col("source").eqNullSafe(F.col("of")))
+    return out.select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "finish", *keys)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

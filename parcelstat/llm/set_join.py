@@ -204,6 +204,20 @@ def _group_edges(width: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     return compared
 
 
+def looked_up(rows: DataFrame, keys: DataFrame, on: str, how: str = "inner", most: int = 2_000_000) -> DataFrame:
+    """``rows`` joined with the small rows of ``keys``. Up to ``most`` of these are sent to all tasks, so that ``rows`` stay
+    where they are; if there are more, both sides are shuffled."""
+    keys = keys.checkpoint()
+    return rows.join(F.broadcast(keys) if keys.count() <= most else keys, on, how)
+
+
+def once(rows: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
+    """One row of each ``key``, given the keys that are ``repeated``. Copies are dropped by each task before they are shuffled."""
+    if repeated.isEmpty():
+        return rows
+    return looked_up(rows, repeated, key, "left_anti").unionByName(looked_up(rows, repeated, key, "left_semi").dropDuplicates([key]))
+
+
 def _in_blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
     """Each row once for every pair of blocks of its key that holds the row's own block: column ``blocks`` names the pair."""
     own = F.pmod(F.xxhash64("class"), F.col("n_blocks"))
@@ -212,6 +226,22 @@ def _in_blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
     return split.withColumn("blocks", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other"))).drop("n_blocks", "own", "other")
 
 
+def with_list_sizes(index: DataFrame) -> DataFrame:
+    """Adds to ``index`` (class, shingle and others) the length n of the shingle's list and members, a sum that is the same for
+    lists of the same classes; lists of one entry are left out.
+
+    Lists are measured in one task each, apart from very long ones. These are found in a hundredth of the classes, and
+    measured by sums that every task begins by itself.
+    """
+    size = [F.count("*"), F.sum(F.xxhash64("class").cast("decimal(20,0)"))]
+    often = index.where(F.pmod(F.xxhash64("class", F.lit(1)), F.lit(100)) == 0).groupBy("shingle").count().where(F.col("count") > LIST_BLOCK / 100)
+    # At most a few for every block of the index.
+    long = looked_up(index, often.select("shingle"), "shingle", "left_semi").groupBy("shingle").agg(*(x.alias(c) for x, c in zip(size, ("n", "members")))).checkpoint()
+    alike = Window.partitionBy("shingle")
+    short = looked_up(index, long.select("shingle"), "shingle", "left_anti").select("*", *(x.over(alike).alias(c) for x, c in zip(size, ("n", "members"))))
+    return short.unionByName(looked_up(index, long, "shingle")).where("n > 1")
+
+
 def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id for each row of ``documents`` (doc_id, text).
 
@@ -229,11 +259,13 @@ def near_copy_rows(texts: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """doc_id, row, n_shingles, root and component_id for each row of ``texts`` (doc_id, text, row), where equal values of
     ``row``, a long, mean equal texts. Linked texts share their root; texts without words all have the same one and no component_id. See :func:`near_copies`."""
     ensure_checkpoint_dir(texts.sparkSession)
-    docs = described(texts, width, percent, shingle_frequencies(texts, width)).checkpoint()
-    classes = docs.where("size > 0").groupBy("class").agg(F.min("row").alias("row"), F.first("size").alias("size"), F.first("firsts").alias("firsts"), F.first("sketch").alias("sketch"))
-    index = classes.select("class", "size", F.posexplode("firsts").alias("position", "shingle"))
-    alike = Window.partitionBy("shingle")
-    lists = index.select("*", F.count("*").over(alike).alias("n"), F.sum(F.xxhash64("class").cast("decimal(20,0)")).over(alike).alias("members")).where("n > 1")
+    docs = described(texts, width, percent, shingle_frequencies(texts, width)).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    # One text stands for each class. Only the numbers of the others travel.
+    numbers = docs.where("size > 0").select("class", "number", "row")
+    shared = numbers.groupBy("class").agg(F.min(F.struct("number", "row")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    others = looked_up(numbers, shared, "class").where("number <> first.number").checkpoint()
+    classes = looked_up(docs.where("size > 0"), others.select("number"), "number", "left_anti")
+    lists = with_list_sizes(classes.select("class", "size", F.posexplode("firsts").alias("position", "shingle")))
     # Lists of the same sets are compared once, by the positions of one of their shingles.
     lists = lists.groupBy("n", "members", "class", "size").agg(F.min_by("position", "shingle").alias("position")).withColumn("list", F.xxhash64("n", "members"))
     lists = lists.join(classes.select("class", "sketch"), "class")
@@ -245,7 +277,8 @@ def near_copy_rows(texts: DataFrame, width: int = 5, percent: int = 80) -> DataF
     candidates = sizes.join(total, "group").select("row", "class", "group", "total")
 
     # Texts are smaller than their sets, so these are made where they are compared.
-    members = texts.select("row", "text").join(candidates, "row")
+    repeated = others.where("row = first.row").select("row").distinct()
+    members = once(looked_up(texts.select("row", "text"), candidates, "row"), "row", repeated)
     links = _in_blocks(members, "group", F.col("total") / GROUP_BLOCK).select("blocks", "class", "text").groupBy("blocks").applyInArrow(_group_edges(width, percent), "a long, b long")
     found = components(links)
     labelled = docs.select("doc_id", "row", "class", "size").join(found, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class"))

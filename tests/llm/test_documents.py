@@ -40,11 +40,35 @@ def test_mix_meets_targets(spark):
         open_ = open_ - full if full else set()
     for s in weights:
         assert {round(r.target, 6) for r in out if r.source == s} == {round(target[s], 6)}
-        assert abs(sum(r.taken for r in out if r.source == s) - target[s]) <= 1
+        assert abs(sum(r.taken for r in out if r.source == s) - target[s]) <= max((r["size"] for r in out if r.source == s), default=0)
+    assert sum(r.taken for r in out) == round(sum(target.values()))
     assert mixing.fair_mix(table(spark, [])).collect() == []
     assert [r.taken for r in mixing.fair_mix(table(spark, [(1, None, None)])).collect()] == [0]
 
 
+def test_mix_equals_one_queue_in_a_loop(spark):
+    rng = random.Random(7)
+    rows = [(i, "w " * rng.randrange(40), rng.choice("aaabc")) for i in range(300)] + [(1, None, "b"), (7, "w w", "a"), (7, "w w", "a")]
+    out = mixing.fair_mix(table(spark, rows)).collect()
+    queue = []
+    for s in "abc":  # serve each source in the order of its finish times
+        at = 0
+        own = sorted((r for r in out if r.source == s and r["size"]), key=lambda r: r.finish)
+        for turn in range(2):
+            for r in own:
+                at += r["size"]
+                queue.append((at / r.target, r.doc_id, r["size"]))
+                assert turn or r.finish == pytest.approx(at / r.target)
+    left, taken = round(sum({r.source: r.target for r in out}.values())), Counter()
+    for _, doc_id, size in sorted(queue, key=lambda x: x[0]):
+        taken[doc_id] += min(size, left)
+        left -= min(size, left)
+    got = Counter()
+    for r in out:
+        got[r.doc_id] += r.taken
+    assert +got == +taken
+
+
 def counts(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
