@@ -11,7 +11,6 @@ LAYOUTS = (
     '<div class="notice">{}</div><article data-main><header><h1>{}</h1></header><p>{} {}</p><figure><figcaption>{}</figcaption></figure><p>{} {} {}</p></article><section id="reader-comments"><h2>3 comments</h2><article class="comment"><p>{} {}</p></article><article class="comment"><p>{}</p></article></section><aside><p>{}</p></aside><footer><p>{}</p></footer>',
     '<article data-main><h1>{}</h1><p>{}</p></article>',
     '<div class="breadcrumb"><a href="/">Home</a> &gt; <a href="/s">Section</a></div><div id="main" data-main><h1>{}</h1>{} {}<p>{}</p>{}</div><div class="widget"><h4>{}</h4><a href="/w">{}</a></div><div class="popup"><p>Sign up today. {}</p></div>',
-    '<nav><ul><li><a href="/q">{}</a></li></ul></nav><div class="ad">{} {} {}</div><article data-main><h1>{}</h1><p><b>{} {}<br><p>{}</p><p>{}<p>{} {}</article><footer>&copy; www.site.example &middot; {} {}</footer>',
 )
 #: Words of the sentences, short and long ones alike.
 WORDS = "the a of in river and winter market people found that old station opened after years morning garden water small house they built long road with stone".split()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -50,11 +51,59 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _MAIN = re.compile(r"\bdata-main\b")
 
 
+class _Around:
+    """The open elements of a page with what blocks need to know of them, kept up to date so that depth costs nothing."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, tuple[str, ...], bool]] = []
+        self.tags: Counter[str] = Counter()
+        self.names: Counter[str] = Counter()
+        self.mains = 0
+        self.known: tuple[str, ...] | None = ()
+
+    def _count(self, element: tuple[str, tuple[str, ...], bool], step: int) -> None:
+        tag, own, main = element
+        self.tags[tag] += step
+        self.mains += step * main
+        for name in (tag, *own) if tag not in _INLINE else ():
+            self.names[name] += step
+            if self.names[name] == (step > 0):
+                self.known = None  # a name came or went
+            if not self.names[name]:
+                del self.names[name]
+
+    def open(self, tag: str, own: tuple[str, ...], main: bool) -> None:
+        self.stack.append((tag, own, main))
+        self._count(self.stack[-1], 1)
+
+    def close(self, tag: str) -> None:
+        """Ends the innermost element of this tag with all inside it; a surplus end tag does nothing."""
+        while self.tags[tag]:
+            element = self.stack.pop()
+            self._count(element, -1)
+            if element[0] == tag:
+                return
+
+    def make_way(self, tag: str) -> None:
+        """Ends the element that the start of this one ends, if only inline elements are open in it."""
+        for other, *_ in reversed(self.stack[-5:] if tag in _CLOSED_BY else ()):
+            if other in _CLOSED_BY[tag]:
+                return self.close(other)
+            if other not in _INLINE:
+                return None
+        return None
+
+    def sorted_names(self) -> tuple[str, ...]:
+        if self.known is None:
+            self.known = tuple(sorted(self.names))
+        return self.known
+
+
 def blocks(html: str) -> list[tuple[str, tuple[str, ...], float, bool]]:
     """The blocks of a page in order: text, names around it (tags, and words of classes, ids and roles), the share of its text
     inside links, and whether it is labelled as main text. Missing and surplus end tags are tolerated."""
     out: list[tuple[str, tuple[str, ...], float, bool]] = []
-    stack: list[tuple[str, tuple[str, ...], bool]] = []
+    around = _Around()
     pieces: list[str] = []
     linked = at = 0
 
@@ -63,8 +112,7 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], float, bool]]:
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
-                names = tuple(sorted({n for tag, own, _ in stack if tag not in _INLINE for n in (tag, *own)}))
-                out.append((text, names, min(1.0, linked / len(text)), any(x[2] for x in stack)))
+                out.append((text, around.sorted_names(), min(1.0, linked / len(text)), around.mains > 0))
             pieces.clear()
         linked = 0
 
@@ -72,8 +120,7 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], float, bool]]:
         nonlocal linked
         if text:
             pieces.append(text)
-            if any(x[0] == "a" for x in stack):
-                linked += len(text)
+            linked += len(text) * (around.tags["a"] > 0)
 
     for m in _MARKUP.finditer(html):
         read(html[at : m.start()])
@@ -86,17 +133,12 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], float, bool]]:
         elif tag == "br":
             pieces.append(" ")
         if m[2]:
-            k = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if k is not None:
-                del stack[k:]
+            around.close(tag)
             continue
-        if tag in _CLOSED_BY and stack:
-            k = next((k for k in range(len(stack) - 1, max(-1, len(stack) - 6), -1) if stack[k][0] in _CLOSED_BY[tag]), None)
-            if k is not None and all(x[0] in _INLINE for x in stack[k + 1 :]):
-                del stack[k:]
+        around.make_way(tag)
         if tag not in _VOID:
             own = tuple("." + w for x in _NAMED.findall(m[4]) for w in re.findall("[a-z]+", "".join(x).lower()))
-            stack.append((tag, own, bool(_MAIN.search(m[4]))))
+            around.open(tag, own, bool(_MAIN.search(m[4])))
     read(html[at:])
     end()
     return out

@@ -10,18 +10,23 @@ from parcelstat.session import ensure_checkpoint_dir, table_path
 _GAP = r"[\x20\x09-\x0D]+"
 
 
-def _neighbours(packed: Column, bits: Column) -> Column:
-    """Of sorted numbers made of a hash and a position, those whose hash a neighbour shares."""
-    same = lambda x, y: F.call_function("shiftrightunsigned", x.bitwiseXOR(y), bits) == 0
-    return F.filter(packed, lambda x, i: same(x, F.get(packed, i + 1)) | same(x, F.get(packed, i - 1)))
+def _repeated(windows: Column, words: Column) -> Column:
+    """Of 3-word windows sorted by hash, those that a neighbour equals; equal hashes are confirmed by the words."""
+
+    def same(x: Column, y: Column) -> Column:
+        equal = x["hash"] == y["hash"]
+        for k in range(3):
+            equal &= F.get(words, x["at"] + k) == F.get(words, y["at"] + k)
+        return F.coalesce(equal, F.lit(False))
+
+    return F.filter(windows, lambda x, i: same(x, F.get(windows, i + 1)) | same(x, F.get(windows, i - 1)))
 
 
 def text_counts(documents: DataFrame) -> DataFrame:
     """Adds to ``documents`` (text) the counts that the rules use: n_words, word_chars, n_symbols, n_dup_lines and
     n_repeat_words.
 
-    A repeated window is found by sorting its row's windows, each as a 64-bit number of hash and position, so nothing is
-    exploded or shuffled. The position takes as many bits as the text needs; the rest tells windows apart.
+    A repeated window is found by sorting its row's windows by their hash, so nothing is exploded or shuffled.
     """
     text = F.coalesce("text", F.lit(""))
     own = documents.columns
@@ -29,17 +34,15 @@ def text_counts(documents: DataFrame) -> DataFrame:
     lines = F.filter(F.split("_text", "\n"), lambda x: F.regexp_like(x, F.lit(r"[^\x20\x09-\x0D]")))
     n_words = F.size("_words")
     hashes = F.transform("_words", lambda x: F.xxhash64(x))
-    out = out.select("*", lines.alias("_lines"), hashes.alias("_hashes"), n_words.cast("long").alias("n_words"), F.ceil(F.log2(F.greatest(n_words, F.lit(2)))).cast("int").alias("_bits"))
+    out = out.select("*", lines.alias("_lines"), hashes.alias("_hashes"), n_words.cast("long").alias("n_words"))
     windows = F.transform(
         F.slice("_hashes", 1, F.greatest(n_words - 2, F.lit(0))),
-        lambda x, i: F.call_function("shiftleft", F.xxhash64(x, F.get("_hashes", i + 1), F.get("_hashes", i + 2)), F.col("_bits")).bitwiseOR(i.cast("long")),
+        lambda x, i: F.struct(F.xxhash64(x, F.get("_hashes", i + 1), F.get("_hashes", i + 2)).alias("hash"), i.alias("at")),
     )
     out = out.select("*", F.sort_array(windows).alias("_windows"))
-    out = out.select("*", _neighbours(F.col("_windows"), F.col("_bits")).alias("_found"))
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
-    out = out.select("*", F.sort_array(F.transform("_found", lambda x: x.bitwiseAND(mask))).alias("_places"))
+    out = out.select("*", F.sort_array(_repeated(F.col("_windows"), F.col("_words"))["at"]).alias("_places"))
     # A window covers its three words, less those that the next repeated window covers.
-    covered = F.transform("_places", lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("_places", i + 1) - x, F.lit(3).cast("long"))))
+    covered = F.transform("_places", lambda x, i: F.least(F.lit(3), F.coalesce(F.get("_places", i + 1) - x, F.lit(3))))
     return out.select(
         *own, "n_words",
         F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),

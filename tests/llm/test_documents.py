@@ -91,6 +91,12 @@ def test_quality_counts_and_hosts(spark):
     assert quality_rules.judged_documents(table(spark, [])).collect() == []
 
 
+def test_millions_of_distinct_words_repeat_nothing(spark):
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(3_000_000)), lambda i: F.hex(i)), " ")
+    docs = spark.range(2).select(F.when(F.col("id") == 0, text).otherwise(F.concat(text, F.lit(" 1 2 3 4"))).alias("text"))
+    assert sorted(r.n_repeat_words for r in quality_rules.text_counts(docs).select("n_repeat_words").collect()) == [0, 8]
+
+
 def test_secrets(spark):
     # All secrets here are made up for the test.
     part = lambda x: base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")

@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 
@@ -15,6 +16,24 @@ def test_main_text_of_unseen_pages(spark):
     assert all(r.n_chars == len(r.text) for r in out.values()) and out[900].text == out[901].text == ""
 
 
+def test_main_text_of_unseen_layouts(monkeypatch):
+    layouts, right = page_text.LAYOUTS, []
+    for k, layout in enumerate(layouts):
+        monkeypatch.setattr(page_text, "LAYOUTS", layouts[:k] + layouts[k + 1 :])
+        field = page_text.trained_field(page_text.sample_pages())
+        monkeypatch.setattr(page_text, "LAYOUTS", (layout,))
+        for page in map(page_text.blocks, page_text.sample_pages(copies=3, seed=9)):
+            right += [main == b[3] for b, main in zip(page, field.decoded(page_text.block_features(page)), strict=True)]
+    assert sum(right) > 0.8 * len(right)
+
+
+@pytest.mark.parametrize("page", ["<div>x" * 100_000, "<div><b>x</p>" * 50_000, "<p>x</span>" * 50_000])
+def test_deep_nesting_takes_no_longer_than_flat_pages(page):
+    start = time.monotonic()
+    assert len(page_text.blocks(page)) >= 50_000
+    assert time.monotonic() - start < 10
+
+
 def test_blocks_of_untidy_markup():
     page = '<script>var t="</p>";</script><ul><li>a<li>b</ul></i><p>x &amp;lt;\n <b>y<br>z<p>w</div><!-- <p>no'
     assert [b[0] for b in page_text.blocks(page)] == ["a", "b", "x &lt; y z", "w"]
@@ -67,3 +86,13 @@ def test_mined_url_rules(spark):
     rules = [(f"{kind}.s{k}.org/", verdict) for k in range(7) for kind, verdict in (("shop", "block"), ("news", "allow"))]
     out = url_rules.filtered_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null").collect()
     assert len(out) == 400 and all(r.verdict == ("block" if r.page_id % 2 else "allow") for r in out)
+
+
+def test_parts_that_always_come_together_count_as_one(spark):
+    # Made-up hosts, each with many path parts of its own.
+    parts = lambda kind: "/".join(f"{kind}{chr(97 + k)}" for k in range(25))
+    rows = [(i, f"http://{'x' if i < 300 else 'y'}.org/{parts('shop' if i % 2 else 'news')}") for i in range(600)]
+    rows += [(700, "http://z.net/shopc"), (701, "http://z.net/newsd/other")]
+    rules = [("x.org/shop", "block"), ("x.org/news", "allow")]
+    out = url_rules.filtered_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null").collect()
+    assert len(out) == 302 and all(r.verdict == ("block" if r.page_id % 2 == (r.page_id < 700) else "allow") for r in out)
