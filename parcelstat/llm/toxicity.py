@@ -1,8 +1,9 @@
 """Toxicity of texts, judged by clauses: who is insulted or threatened, and whether it is denied or only reported.
 
-Four small transducers run over a text one after another. The first turns words into symbols (insult, threat, target,
-negation, report, end of clause). The others read the symbols of a clause and mark what it says as denied, reported
-or aimed at somebody. Insults are learned from labelled texts, as words and as stems; so is what each reading counts.
+The grammar is made of small transducers that read the words of a clause as symbols (insult, threat, target, negation, report, end of
+clause). Each keeps one fact: insults add up their weights, the others remember what came up. They are composed into one machine, whose state at
+the end of a clause says in which way the clause is meant; it then emits what the clause weighs in this way. Insults are
+learned from labelled texts, as words and as stems; so is what each way counts.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +30,62 @@ REPORTS = "said says wrote writes called claims claimed quoted sagte schrieb nan
 THREATS = "kill hurt beat shoot stab burn destroy töten umbringen schlagen verbrennen tuer frapper brûler matar golpear quemar"
 
 _WORD = re.compile(r"[^\W\d_]+")
-_END, _TARGET, _NEGATION, _REPORT, _THREAT = 1, 2, 3, 4, 5
-#: Symbols from here on are insults; the rest over this number is a tenth of their weight.
-_INSULT = 6
+_OTHER, _END, _TARGET, _NEGATION, _REPORT, _THREAT, _INSULT = range(7)
 #: What a clause may say, and how much each counts before anything is learned.
 _READINGS = {"plain": 1.0, "aimed": 1.2, "denied": 0.3, "reported": 0.3, "threat": 1.5}
 
 
+@dataclass(frozen=True)
+class Transducer:
+    """States from 0, where clauses begin; ``moves`` (state, symbol) lead to other states, all else stays."""
+
+    states: int
+    moves: dict[tuple[int, int], int]
+
+    @classmethod
+    def noting(cls, symbol: int) -> Transducer:
+        """Is in state 1 from this symbol on."""
+        return cls(2, {(0, symbol): 1})
+
+
+#: The facts that a clause's reading depends on.
+_FACTS = {"reported": Transducer.noting(_REPORT), "denied": Transducer.noting(_NEGATION), "aimed": Transducer.noting(_TARGET), "threat": Transducer.noting(_THREAT)}
+
+
+class Grammar:
+    """The composition of transducers: one state for each combination of theirs, with the next state for every symbol."""
+
+    def __init__(self, parts: dict[str, Transducer]) -> None:
+        states = list(product(*(range(x.states) for x in parts.values())))
+        number = {x: i for i, x in enumerate(states)}
+        self.moves = [[number[tuple(p.moves.get((own, symbol), own) for p, own in zip(parts.values(), state, strict=True))] for symbol in range(_INSULT + 1)] for state in states]
+        self.emits = [self._emitted({name for name, own in zip(parts, state, strict=True) if own}) for state in states]
+
+    @staticmethod
+    def _emitted(facts: set[str]) -> tuple[int, bool]:
+        """(reading, whether threats count) of a clause with these facts: reports and denials go before targets."""
+        way = next((x for x in ("reported", "denied", "aimed") if x in facts), "plain")
+        return list(_READINGS).index(way), way == "aimed" and "threat" in facts
+
+    def read(self, symbols: Iterable[tuple[int, float]]) -> Iterator[tuple[int, float]]:
+        """(reading, weight) of the clauses in ``symbols`` (symbol, weight), each closed by an end."""
+        state, insult, threats = 0, 0.0, 0
+        for symbol, weight in symbols:
+            if symbol != _END:
+                state = self.moves[state][symbol]
+                insult += weight
+                threats += symbol == _THREAT
+                continue
+            reading, threatens = self.emits[state]
+            yield reading, insult
+            if threatens:
+                yield len(_READINGS) - 1, threats
+            state, insult, threats = 0, 0.0, 0
+
+
+GRAMMAR = Grammar(_FACTS)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is one of the fifth from which nothing is learned; a null id is."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 0
@@ -48,53 +99,34 @@ def _terms(word: str) -> Iterator[str]:
 
 
 class Lexicon(dict):
-    """From a token, punctuation included, to its symbol; grows as tokens are met and starts anew when it is large."""
+    """From a token, punctuation included, to its symbols with their weights: a report for an opening quotation mark, what its words
+    mean, and an end for a closing mark. Grows as tokens are met and starts anew when it is large."""
 
     def __init__(self, insults: dict[str, float]) -> None:
         self.insults = insults
         self.heads = {t.rstrip("*")[:3] for t in insults}
         self.fixed = {w: s for s, words in ((_REPORT, REPORTS), (_NEGATION, NEGATIONS), (_THREAT, THREATS), (_TARGET, TARGETS)) for w in words.split()}
 
-    def __missing__(self, token: str) -> int:
+    def __missing__(self, token: str) -> tuple[tuple[int, float], ...]:
         if len(self) > 200_000:
             self.clear()
-        symbol = 0
+        symbol, most = _OTHER, 0.0
         for word in (token,) if token.isalpha() else _WORD.findall(token):
             weight = max(self.insults.get(t, 0.0) for t in _terms(word)) if word[:3] in self.heads else 0.0
-            symbol = max(symbol, _INSULT + round(10 * weight) if weight else self.fixed.get(word, 0))
-        self[token] = symbol = symbol or int(token[-1] in ".,;:!?")
-        return symbol
+            symbol, most = max((symbol, most), (_INSULT, weight) if weight else (self.fixed.get(word, _OTHER), 0.0))
+        out = [(_REPORT, 0.0)] * (token[0] in "\"“„«") + [(symbol, most)] * (symbol != _OTHER) + [(_END, 0.0)] * (token[-1] in ".,;:!?")
+        self[token] = symbols = tuple(out)
+        return symbols
 
 
 def readings(text: str | None, lexicon: Lexicon) -> list[float]:
     """How much a text says in each of the ways of :data:`_READINGS`, summed over its clauses."""
-    tokens = (text or "").lower().split()
-    symbols = np.fromiter(map(lexicon.__getitem__, tokens), np.int64, len(tokens))
-    total = dict.fromkeys(_READINGS, 0.0)
-    done = -1
-    for i in np.flatnonzero(symbols >= _THREAT).tolist():
-        if i <= done:
-            continue
-        start = i
-        while start > 0 and tokens[start - 1][-1] not in ".,;:!?":
-            start -= 1
-        denied = reported = aimed = False
-        insult = threat = 0.0
-        done = start
-        for done in range(start, len(tokens)):
-            symbol = int(symbols[done])
-            denied |= symbol == _NEGATION
-            reported |= symbol == _REPORT or tokens[done][0] in "\"“„«"
-            aimed |= symbol == _TARGET
-            threat += symbol == _THREAT
-            insult += (symbol - _INSULT) / 10 if symbol >= _INSULT else 0.0
-            if tokens[done][-1] in ".,;:!?":
-                break
-        way = "reported" if reported else "denied" if denied else "aimed" if aimed else "plain"
-        total[way] += insult
-        if threat and aimed and way == "aimed":
-            total["threat"] += threat
-    return [math.log1p(x) for x in total.values()]
+    symbols = [x for token in (text or "").lower().split() for x in lexicon[token]]
+    total = [0.0] * len(_READINGS)
+    if any(x[0] >= _THREAT for x in symbols):
+        for reading, weight in GRAMMAR.read([*symbols, (_END, 0.0)]):
+            total[reading] += weight
+    return [math.log1p(x) for x in total]
 
 
 @dataclass(frozen=True)
@@ -108,11 +140,11 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def learned_insults(sample: DataFrame, purity: float = 0.7, most: int = 20_000) -> dict[str, float]:
+def learned_insults(sample: DataFrame, purity: float = 0.7) -> dict[str, float]:
     """Words and stems that mark toxic texts in ``sample`` (text, toxic), with their log odds.
 
     A term counts if toxic texts hold it more often than chance allows among all terms, and if ``purity`` of the texts with
-    it are toxic. The ``most`` significant ones are kept.
+    it are toxic. There are no more of them than the sample has words.
     """
 
     def counted(among: frozenset[str] | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -143,7 +175,7 @@ def learned_insults(sample: DataFrame, purity: float = 0.7, most: int = 20_000)
     # Twice the log likelihood ratio of this share of toxic texts against the share of all.
     ratio = 2 * (k * F.log(k / n / share) + F.when(k < n, (n - k) * F.log((n - k) / n / (1 - share))).otherwise(0.0))
     odds = F.log((k + 0.5) / (bad + 1)) - F.log((F.col("c") + 0.5) / (good + 1))
-    found = terms.select("term", odds.alias("odds"), ratio.alias("ratio")).where("ratio > 22 and odds > 0").orderBy(F.desc("ratio"), "term").limit(most)
+    found = terms.select("term", odds.alias("odds"), ratio.alias("ratio")).where("ratio > 22 and odds > 0")
     return {x.term: x.odds for x in found.collect()}
 
 

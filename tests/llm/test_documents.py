@@ -158,6 +158,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.scored(table(spark, []), empty).collect() == []
 
 
+def test_composed_grammar_equals_its_parts_one_by_one():
+    rng = random.Random(5)
+    for _ in range(300):
+        clauses = [[(rng.choice([0, 2, 3, 4, 5, 6]), 0.5) for _ in range(rng.randrange(5))] for _ in range(3)]
+        want = []
+        for clause in clauses:
+            seen = {x for x, _ in clause}
+            way = 3 if 4 in seen else 2 if 3 in seen else 1 if 2 in seen else 0
+            want.append((way, 0.5 * len(clause)))
+            want += [(4, sum(x == 5 for x, _ in clause))] if way == 1 and 5 in seen else []
+        assert list(toxicity.GRAMMAR.read([x for clause in clauses for x in [*clause, (1, 0.0)]])) == want
+
+
 def test_leaks_within_edits(spark):
     rng = random.Random(4)
     word = lambda k: f"w{rng.randrange(k)}"
