@@ -4,15 +4,12 @@
   error function of the commons-math3 jar that Spark itself bundles.
 * :func:`with_t_quantile` computes Student-t quantiles in the JVM as well
   (special functions of the same jar); it is meant for aggregated rows.
-* :func:`t_quantile_array` is the same quantile in NumPy, by bisection on
-  the incomplete beta function, for driver-side use and cross-checks.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,125 +24,9 @@ def normal_upper_tail(z: Column) -> Column:
     return F.when(z.isNotNull() & ~F.isnan(z), erfc / F.lit(2.0))
 
 
-# --- Student t quantile ---------------------------------------------------
-
-_CF_ITERATIONS = 400
-_BISECTION_STEPS = 90
+# Degrees of freedom from which the expansion around the normal quantile is exact.
 _LARGE_DF = 200.0
 
-
-def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < tiny, tiny, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, _CF_ITERATIONS + 1):
-        m2 = 2.0 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if np.all(np.abs(delta - 1.0) < 1e-15):
-            break
-    return h
-
-
-def regularized_beta(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """I_x(a, b) for arrays, 0 <= x <= 1."""
-    x = np.clip(np.asarray(x, dtype=float), 0.0, 1.0)
-    a = np.asarray(a, dtype=float)
-    b = np.asarray(b, dtype=float)
-    lgamma = np.vectorize(math.lgamma, otypes=[float])
-    with np.errstate(divide="ignore", invalid="ignore"):
-        log_front = (
-            lgamma(a + b) - lgamma(a) - lgamma(b)
-            + a * np.log(np.where(x > 0, x, 1.0)) + b * np.log(np.where(x < 1, 1.0 - x, 1.0))
-        )
-        front = np.exp(log_front)
-        direct = x < (a + 1.0) / (a + b + 2.0)
-        cf_direct = _betacf(a, b, np.where(direct, x, 0.5))
-        cf_swap = _betacf(b, a, np.where(direct, 0.5, 1.0 - x))
-        value = np.where(direct, front * cf_direct / a, 1.0 - front * cf_swap / b)
-    value = np.where(x <= 0.0, 0.0, value)
-    value = np.where(x >= 1.0, 1.0, value)
-    return value
-
-
-def _normal_quantile(p: np.ndarray) -> np.ndarray:
-    """Inverse standard normal CDF: rational start, two Newton steps on erfc."""
-    p = np.asarray(p, dtype=float)
-    q = np.where(p < 0.5, p, 1.0 - p)
-    t = np.sqrt(-2.0 * np.log(q))
-    x = t - (2.515517 + 0.802853 * t + 0.010328 * t * t) / (
-        1.0 + 1.432788 * t + 0.189269 * t * t + 0.001308 * t ** 3
-    )
-    x = np.where(p < 0.5, -x, x)
-    erfc = np.vectorize(math.erfc, otypes=[float])
-    for _ in range(3):
-        cdf = 0.5 * erfc(-x / _SQRT2)
-        pdf = np.exp(-0.5 * x * x) / math.sqrt(2.0 * math.pi)
-        x = x - (cdf - p) / pdf
-    return x
-
-
-def t_quantile_array(p: np.ndarray, df: np.ndarray) -> np.ndarray:
-    """Quantile of Student's t with ``df`` degrees of freedom, 0.5 <= p < 1.
-
-    Small ``df``: bisection on the regularized incomplete beta function, whose
-    relation to the t distribution is exact.  Large ``df``: the Cornish-Fisher
-    expansion around the normal quantile, accurate far below 1e-10 there.
-    NaN where ``df`` < 1 or p is outside [0.5, 1).
-    """
-    p = np.asarray(p, dtype=float)
-    df = np.asarray(df, dtype=float)
-    out = np.full(p.shape, np.nan)
-    ok = (df >= 1.0) & (p >= 0.5) & (p < 1.0) & np.isfinite(df)
-    if not ok.any():
-        return out
-    pp, nu = p[ok], df[ok]
-    z = _normal_quantile(pp)
-    g1 = (z ** 3 + z) / 4.0
-    g2 = (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96.0
-    g3 = (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / 384.0
-    g4 = (79 * z ** 9 + 776 * z ** 7 + 1482 * z ** 5 - 1920 * z ** 3 - 945 * z) / 92160.0
-    expansion = z + g1 / nu + g2 / nu ** 2 + g3 / nu ** 3 + g4 / nu ** 4
-    # Exact route: F(t) = 1 - I_x(nu/2, 1/2)/2 with x = nu/(nu + t^2); solve for x.
-    target = 2.0 * (1.0 - pp)
-    lo, hi = np.zeros_like(pp), np.ones_like(pp)
-    small = nu < _LARGE_DF
-    if small.any():
-        a, b, tgt = nu[small] / 2.0, np.full(small.sum(), 0.5), target[small]
-        lo_s, hi_s = lo[small], hi[small]
-        for _ in range(_BISECTION_STEPS):
-            mid = 0.5 * (lo_s + hi_s)
-            below = regularized_beta(mid, a, b) < tgt
-            lo_s = np.where(below, mid, lo_s)
-            hi_s = np.where(below, hi_s, mid)
-        x = 0.5 * (lo_s + hi_s)
-        exact = np.sqrt(nu[small] * (1.0 - x) / x)
-        expansion = expansion.copy()
-        expansion[small] = exact
-    out[ok] = np.where(pp == 0.5, 0.0, expansion)
-    return out
-
-
-# --- Student t quantile inside the JVM -------------------------------------
-
 _BETA = "org.apache.commons.math3.special.Beta"
 _GAMMA = "org.apache.commons.math3.special.Gamma"
 _ERF = "org.apache.commons.math3.special.Erf"

@@ -10,7 +10,8 @@ gradient boosting in MLlib.
 The model is a parameter, not data: its node table is read once on the
 driver (refusing tables larger than ``max_nodes``) and compiled into one
 nested CASE expression per tree.  Scoring then runs inside whole-stage
-codegen on every executor, with no shuffle, join or Python worker.
+codegen on every executor, with no shuffle, join or Python worker.  Very large
+ensembles are walked with NumPy over Arrow batches instead.
 """
 
 from __future__ import annotations
@@ -18,12 +19,16 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstat.schemas import FEATURES
 
 DEFAULT_MAX_NODES = 500_000
+# Larger ensembles would make an expression that takes longer to compile than to run.
+COMPILED_NODES = 4_000
 
 
 class ModelError(ValueError):
@@ -142,6 +147,31 @@ class TreeEnsemble:
             total = total + term
         return total
 
+    def batch_margin(self, cols: dict[str, Column]) -> Column:
+        """The same column as :meth:`margin`, worked out for Arrow batches by stepping all rows down a tree at once."""
+        order = [(t, nid) for t in self.trees for nid in t.nodes]
+        place = {(t.tree, nid): i for i, (t, nid) in enumerate(order)}
+        nodes = [t.nodes[nid] for t, nid in order]
+        leaf = np.array([n.is_leaf for n in nodes])
+        feature = np.array([0 if n.is_leaf else self.features.index(n.feature) for n in nodes])
+        threshold = np.array([math.inf if n.is_leaf else n.threshold for n in nodes])
+        # A leaf leads to itself.
+        left, right = (np.array([i if n.is_leaf else place[t.tree, getattr(n, side)] for i, ((t, _), n) in enumerate(zip(order, nodes))]) for side in ("left", "right"))
+        value = np.array([n.leaf_value if n.is_leaf else 0.0 for n in nodes])
+        roots = [(t.weight, place[t.tree, 0]) for t in self.trees]
+
+        def margins(*inputs: pd.Series) -> pd.Series:
+            rows = np.column_stack([x.to_numpy(np.float64, na_value=np.nan) for x in inputs])
+            total = np.zeros(len(rows))
+            for weight, root in roots:
+                at = np.full(len(rows), root)
+                while not leaf[at].all():
+                    at = np.where(rows[np.arange(len(rows)), feature[at]] <= threshold[at], left[at], np.where(leaf[at], at, right[at]))
+                total += weight * value[at]
+            return pd.Series(total)
+
+        return F.pandas_udf(margins, "double")(*(cols[f] for f in self.features))
+
     @staticmethod
     def probability_of(margin: Column) -> Column:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
@@ -159,5 +189,8 @@ class TreeEnsemble:
         """
         cols = cols or {f: F.col(f) for f in self.features}
         inputs = {f: cols[f].cast("double") for f in self.features}
-        scored = df.select("*", F.inline(F.array(F.struct(self.margin(inputs).alias(margin_col)))))
+        if sum(len(t.nodes) for t in self.trees) > COMPILED_NODES:
+            scored = df.select("*", self.batch_margin(inputs).alias(margin_col))
+        else:
+            scored = df.select("*", F.inline(F.array(F.struct(self.margin(inputs).alias(margin_col)))))
         return scored.withColumn(probability_col, self.probability_of(F.col(margin_col)))

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 
 
 def normalise(value, digits: int = 6):
@@ -32,3 +33,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(data_dir, f)}')")
     return con
+
+
+def t_distribution(t: float, df: float) -> float:
+    """P(T <= t) for t >= 0, by integrating the density over the angle whose tangent is t / sqrt(df)."""
+    x, w = np.polynomial.legendre.leggauss(200)
+    end = math.atan(t / math.sqrt(df))
+    area = (w * np.cos((x + 1) * end / 2) ** (df - 1)).sum() * end / 2
+    return 0.5 + area * math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(math.pi)

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelstat.functions.stats import t_quantile_array
 from parcelstat.plans import analysis, frozen
 from parcelstat.schemas import FEATURES
+from tests.helpers import t_distribution
 
 
 def _pairs(spark, data_dir):
@@ -51,10 +51,11 @@ def test_interval_matches_numpy(spark, sf001):
                     dtype=float)
     ci = analysis.delivery_days_interval(spark, sf001).first()
     sem = days.std(ddof=1) / math.sqrt(len(days))
-    t = t_quantile_array(np.array([0.975]), np.array([len(days) - 1.0]))[0]
+    t = (ci["ci_95_upper"] - days.mean()) / sem
+    assert t_distribution(t, len(days) - 1) == pytest.approx(0.975, abs=1e-9)
     assert ci["n"] == len(days)
     assert ci["sem"] == pytest.approx(sem, rel=1e-10)
-    assert ci["ci_95_upper"] == pytest.approx(days.mean() + t * sem, rel=1e-10)
+    assert ci["ci_95_lower"] == pytest.approx(days.mean() - t * sem, rel=1e-10)
 
 
 def test_state_breakdowns_cover_every_pair(spark, sf001):

@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from parcelstat.functions.stats import t_quantile_array, with_t_quantile
+from parcelstat.functions.stats import with_t_quantile
 from parcelstat.operators.ranktest import mann_whitney, mean_t_interval
+from tests.helpers import t_distribution
 
 
 def _samples(spark, first, second):
@@ -101,16 +102,16 @@ def test_t_interval_edge_cases(spark):
     [(1, 12.706205), (2, 4.302653), (5, 2.570582), (10, 2.228139), (30, 2.042272), (100, 1.983972),
      (1000, 1.962339), (14429, 1.960128)],
 )
-def test_t_quantile(df, expected):
-    assert t_quantile_array(np.array([0.975]), np.array([float(df)]))[0] == pytest.approx(expected, abs=2e-6)
+def test_t_quantile_of_tables(spark, df, expected):
+    row = with_t_quantile(spark.createDataFrame([(0.975, float(df))], "p double, v double"), "p", "v", "t").first()
+    assert row["t"] == pytest.approx(expected, abs=2e-6)
 
 
-def test_jvm_t_quantile_matches_bisection(spark):
+def test_t_quantile_inverts_the_distribution(spark):
     rows = [(p, float(v)) for p in [0.5, 0.75, 0.975, 0.995] for v in [1, 2, 3, 7, 30, 150, 250, 10_000]]
     df = spark.createDataFrame(rows + [(0.975, 0.0), (0.2, 4.0)], "p double, v double")
     for r in with_t_quantile(df, "p", "v", "t").collect():
-        ref = t_quantile_array(np.array([r["p"]]), np.array([r["v"]]))[0]
-        if np.isnan(ref):
+        if r["v"] < 1 or r["p"] < 0.5:
             assert r["t"] is None
         else:
-            assert r["t"] == pytest.approx(ref, rel=1e-11, abs=1e-12)
+            assert t_distribution(r["t"], r["v"]) == pytest.approx(r["p"], abs=1e-11)

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -175,3 +176,30 @@ def test_direct_evaluation_equals_tables(monkeypatch):
     direct = shap_matrix(x, paths, len(FEATURES))
     shap_module._TABLES.clear()
     assert direct == pytest.approx(tabulated, abs=1e-12)
+
+
+def test_large_ensembles_score_like_small_ones(spark, monkeypatch):
+    from parcelstat.operators import trees
+
+    def grown(n_trees, depth, seed):
+        rng, rows = random.Random(seed), []
+        for t in range(n_trees):
+            for node in range(2 ** (depth + 1) - 1):
+                inner = node < 2**depth - 1
+                rows.append({
+                    "tree": t, "tree_weight": 0.1, "node": node, "feature": rng.choice(FEATURES) if inner else None,
+                    "threshold": rng.uniform(-1, 1) if inner else None, "left_child": 2 * node + 1 if inner else None,
+                    "right_child": 2 * node + 2 if inner else None, "leaf_value": None if inner else rng.gauss(0, 1), "cover": 1.0,
+                })
+        return TreeEnsemble.from_rows(rows)
+
+    rng = random.Random(1)
+    values = [[rng.choice([None, float("nan"), rng.uniform(-1, 1)]) for _ in FEATURES] for _ in range(500)]
+    rows = spark.createDataFrame(values, ", ".join(f"{f} double" for f in FEATURES)).coalesce(1)
+    small = grown(6, 3, 2)
+    compiled = small.score(rows).select("margin").collect()
+    monkeypatch.setattr(trees, "COMPILED_NODES", 0)
+    assert small.score(rows).select("margin").collect() == compiled
+    start = time.monotonic()
+    assert len(grown(150, 7, 3).score(rows).where("probability > 0.1").collect()) > 0
+    assert time.monotonic() - start < 20
