@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from parcelstat.operators import gbt, orders
 from parcelstat.plans import common
 from parcelstat.plans.common import AsOf
-from parcelstat.plans.modeling import ROWS_PER_TRAINING_PARTITION
 from parcelstat.session import ensure_checkpoint_dir
 
 BACKTEST_SCHEMA = "quarter_start date, n_train bigint, n_test bigint, roc_auc double"
@@ -43,8 +42,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str, as_of: AsOf = None, par
             return None
         if train_kinds < 2 or test_kinds < 2:
             return start, n_train, n_test, None
-        partitions = -(-n_train // ROWS_PER_TRAINING_PARTITION)
-        train = gbt.fixed_partitions(rows, "order_id", partitions, orders.TRAINING_COLUMNS).checkpoint()
+        train = gbt.fixed_partitions(rows, "order_id", gbt.training_partitions(n_train), orders.TRAINING_COLUMNS).checkpoint()
         return start, n_train, n_test, gbt.validation_auc(gbt.fit(train, params), test)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

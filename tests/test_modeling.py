@@ -10,6 +10,7 @@ from parcelstat.operators import gbt
 from parcelstat.operators.curves import roc_auc
 from parcelstat.operators.shap import shap_long
 from parcelstat.plans import analysis, modeling, requests
+from parcelstat.schemas import FEATURES
 
 SMALL = gbt.GbtParams(n_estimators=6, max_depth=3)
 
@@ -113,3 +114,42 @@ def test_training_writes_model_trials_attributions_and_metrics(spark, sf001, scr
     assert spark.read.parquet(f"{scratch}/shap_values").count() == 9 * metrics["n_validation"]
     assert spark.read.parquet(f"{scratch}/shap_summary").count() == 9
     assert modeling.load_model(spark, f"{scratch}/model").stages
+
+
+def test_search_reads_its_split_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        reads.add(1)
+        return float(x % 17)
+
+    rows = spark.range(400).select(
+        (F.col("id") % 3 == 0).cast("int").alias("is_low_rating"),
+        *[(counted("id") if i == 0 else (F.col("id") % (i + 2)).cast("double")).alias(f) for i, f in enumerate(FEATURES)],
+    )
+    trials = [gbt.GbtParams(n_estimators=2, max_depth=2), gbt.GbtParams(n_estimators=2, max_depth=3)]
+    found = gbt.random_search(rows, rows.limit(0), trials)
+    assert reads.value == 400 and found.aucs == [None, None]
+
+
+def test_concurrent_fits_are_bounded_by_their_rows(spark, fitted, monkeypatch):
+    split, _ = fitted
+    active, most, fit = [], [], gbt.fit_assembled
+
+    def watched(*args):
+        active.append(1)
+        most.append(len(active))
+        try:
+            return fit(*args)
+        finally:
+            active.pop()
+
+    monkeypatch.setattr(gbt, "fit_assembled", watched)
+    monkeypatch.setattr(gbt, "ROWS_IN_TRAINING", split.n_train)
+    gbt.random_search(split.train, split.validation, [gbt.GbtParams(n_estimators=2, max_depth=2)] * 3)
+    assert most == [1, 1, 1]
+
+
+def test_partitions_follow_from_the_rows_and_grow_before_they_multiply():
+    assert [gbt.training_partitions(n) for n in (0, 1, 100_000, 100_001, 1_200_000, 3_500_000, 24_000_001)] == [1, 1, 1, 2, 12, 12, 13]
