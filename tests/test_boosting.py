@@ -51,6 +51,27 @@ def test_trees_do_not_depend_on_the_size_of_blocks(rows, monkeypatch):
         assert _forests(points, params) == whole
 
 
+def test_only_the_smaller_of_two_siblings_is_counted():
+    rng = np.random.default_rng(5)
+    bins, sign = rng.integers(0, boosting.BINS, (3, 5000)).astype(np.uint8), rng.choice(np.array([-1, 1], np.int8), 5000)
+    block = boosting.Block((0, 0), bins, sign, rng.normal(size=(1, 5000)).astype(np.float32))
+    tree = boosting.GrownTree([2, 0, 1], 4, 0.1, 42, 1.0)
+    gradient = np.rint(4 * sign / (1 + np.exp(2 * sign * block.margins[0])) * np.float32(boosting.UNIT))
+    node, above = np.ones(5000, int), None
+    for level in range(4):
+        found = next(boosting.histograms([block], {0: tree}, level, 1))[0]
+        assert found[0, 0].sum() <= 5000 / (2 if level else 1) and found.shape[2] == len(tree.counted(level))
+        above = tree.completed(level, found, above)
+        for i, feature in enumerate(tree.features):
+            for place in range(2 ** level):
+                here = node == 2 ** level + place
+                assert (above[0, i, place] == np.bincount(bins[feature][here], minlength=boosting.BINS)).all()
+                assert (above[1, i, place] == np.bincount(bins[feature][here], gradient[here], boosting.BINS)).all()
+        tree.split(level, *above)
+        node = np.array([2 * n + (bins[tree.splits[n][0], r] > tree.splits[n][1]) if n in tree.splits else n for r, n in enumerate(node)])
+    assert (tree.values()[tree.places(bins, 4)] == [np.float32(0.1 * tree.nodes[n][1]) for n in node]).all()
+
+
 def test_bins_hold_equal_shares_and_few_values_get_their_own():
     assert boosting.bin_edges([1, 1, 2, 5]).tolist() == [1.5, 3.5]
     skewed = boosting.bin_edges(sorted([0.0] * 900 + list(range(1, 101))))
