@@ -43,6 +43,33 @@ def test_models_share_passes_and_do_not_depend_on_each_other(spark, rows):
     assert jobs[2] == jobs[0] > jobs[1] > 0
 
 
+def _jobs(spark, name, task):
+    spark.sparkContext.setJobGroup(name, "")
+    out = task()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return out, len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def test_a_guess_spares_passes_but_does_not_change_the_model(spark, rows):
+    params = gbt.GbtParams(n_estimators=4, max_depth=4, subsample=0.7)
+    with gbt.assembled(rows) as points, gbt.assembled(rows.where(F.col(FEATURES[2]) > 3)) as others:
+        points.count()
+        plain, jobs = _jobs(spark, "without-guess", lambda: _forests(points, params))
+        again, fewer = _jobs(spark, "right-guess", lambda: boosting.boost(points, gbt.LABEL, len(FEATURES), [params], plain[0])[0])
+        assert again == plain and jobs - fewer == 4 * 3
+        wrong = _forests(others, params)[0]
+        assert wrong != plain[0] and boosting.boost(points, gbt.LABEL, len(FEATURES), [params], wrong)[0] == plain
+
+
+def test_models_of_several_tables_share_passes_and_equal_separate_fits(spark, rows):
+    params = gbt.GbtParams(n_estimators=3, max_depth=3)
+    tables = [rows.where(F.col(FEATURES[2]) > low) for low in (0, 3, 6)]
+    points = [gbt.assembler().transform(t).select(gbt.LABEL, "features") for t in tables]
+    (together, _), jobs = _jobs(spark, "together", lambda: boosting.boost_each(points, gbt.LABEL, len(FEATURES), params, 2))
+    assert together == [_forests(p, params)[0] for p in points]
+    assert jobs <= 3 * 3 + 2 * len(tables)
+
+
 def test_trees_do_not_depend_on_the_size_of_blocks(rows, monkeypatch):
     params = gbt.GbtParams(n_estimators=3, max_depth=3, subsample=1.0)
     with gbt.assembled(rows) as points:
