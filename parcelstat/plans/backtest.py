@@ -20,7 +20,8 @@ def rolling_backtest(spark: SparkSession, data_dir: str, as_of: AsOf = None, par
     """Per quarter: how well a model ranks its orders that knows only orders delivered and reviews written before it.
 
     The test side holds the training rows of orders purchased in the quarter. Both sides must have rows; the area under the
-    ROC curve is NULL if one of them has a single class. Baskets are summed once for all quarters, and ``parallelism`` quarters are trained at a time.
+    ROC curve is NULL if one of them has a single class. Baskets are summed once for all quarters, ``parallelism`` quarters
+    are prepared and scored at a time, and the models of all quarters grow in the same passes over their rows.
     """
     ensure_checkpoint_dir(spark)
     t = common.tables(spark, data_dir, "order_reviews", "order_lines")
@@ -31,7 +32,8 @@ def rolling_backtest(spark: SparkSession, data_dir: str, as_of: AsOf = None, par
     # One row for each quarter of the history.
     starts = sorted(r.start for r in clean.select(quarter.alias("start")).distinct().collect())
 
-    def run(start: dt.date) -> tuple[dt.date, int, int, float | None] | None:
+    def sides(start: dt.date) -> tuple[dt.date, int, int, DataFrame | None, DataFrame] | None:
+        """The rows of both sides; without training rows if no model can be judged."""
         before = F.lit(start).cast("timestamp_ntz")
         known = clean.where((F.col("purchase_time") < before) & (F.col("delivered_to_customer_time") < before))
         past = orders.basket_rollup(known, reviews.where(F.col("review_creation_date") < before), baskets)
@@ -41,9 +43,13 @@ def rolling_backtest(spark: SparkSession, data_dir: str, as_of: AsOf = None, par
         if not n_train or not n_test:
             return None
         if train_kinds < 2 or test_kinds < 2:
-            return start, n_train, n_test, None
+            return start, n_train, n_test, None, test
         train = gbt.fixed_partitions(rows, "order_id", gbt.training_partitions(n_train), orders.TRAINING_COLUMNS).checkpoint()
-        return start, n_train, n_test, gbt.validation_auc(gbt.fit(train, params), test)
+        return start, n_train, n_test, train, test
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return spark.createDataFrame([x for x in pool.map(run, starts) if x], BACKTEST_SCHEMA)
+        quarters = [x for x in pool.map(sides, starts) if x]
+        judged = [x for x in quarters if x[3] is not None]
+        models = gbt.fit_each([train for _, _, _, train, _ in judged], sum(n for _, n, _, _, _ in judged), params)
+        aucs = dict(zip([x[0] for x in judged], pool.map(gbt.validation_auc, models, [x[4] for x in judged])))
+    return spark.createDataFrame([(start, n_train, n_test, aucs.get(start)) for start, n_train, n_test, _, _ in quarters], BACKTEST_SCHEMA)
